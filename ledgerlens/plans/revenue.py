@@ -44,6 +44,11 @@ def _snapshots(t: Tables, years: Sequence[int] = (BASE.year, CUR.year),
     return out
 
 
+def snapshot_of(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """The first-half snapshot of one year, computed (not stored)."""
+    return _snapshots(Tables(spark, tables_dir), [year])
+
+
 def _filled(t: Tables) -> DataFrame:
     return fx.filled_rates(t.fx_rates)
 
