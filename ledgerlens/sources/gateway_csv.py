@@ -38,7 +38,10 @@ STAGED_COLUMNS = ("psp_reference", "order_ref", "record_type", "booking_time", "
 # One RFC 4180 field: quoted (quotes doubled inside) or unquoted without quotes.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _LINE_OK = rf"^{_FIELD}(?:,{_FIELD})*$"
-_FIELD_CAPTURE = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Each field preceded by a comma; lines get a leading comma so that every match
+# consumes a separator (an empty match at the start would make the scan skip
+# the next character).
+_FIELD_CAPTURE = r',("(?:[^"]|"")*"|[^,"]*)'
 _AMOUNT = r"^-?[0-9]+\.[0-9]{2}$"
 _BOOKING = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -58,7 +61,7 @@ def _unquote(field: Column) -> Column:
 
 def _fields(line: Column) -> Column:
     """The unquoted fields of a structurally valid CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_CAPTURE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_CAPTURE), 1)
     return F.transform(raw, _unquote)
 
 
