@@ -86,23 +86,22 @@ def usd_summary(lines: DataFrame, base: Period = BASE, cur: Period = CUR) -> Dat
     quantity and USD sales of each period."""
     b = base.contains("exec_date")
     c = cur.contains("exec_date")
-    # Rows of the other period add 0, as the original ELSE 0.00 does: a period
-    # whose only rows have NULL amounts (and no other-period rows) sums to NULL.
-    zero = F.lit(0).cast("decimal(37,15)")
+    zero = F.lit(0.0)
     agg = (lines.groupBy("region", "product_id", "product", "license_type", "country")
            .agg(F.count_distinct(F.when(b, F.col("item_id"))).alias("orders_base"),
                 F.sum(F.when(b, F.col("quantity"))).alias("quantity_base"),
                 F.count_distinct(F.when(c, F.col("item_id"))).alias("orders_cur"),
                 F.sum(F.when(c, F.col("quantity"))).alias("quantity_cur"),
-                F.sum(F.when(b, _usd()).otherwise(zero)).alias("_usd_base"),
-                F.sum(F.when(c, _usd()).otherwise(zero)).alias("_usd_cur")))
+                F.sum(F.when(b, _usd())).alias("_usd_base"),
+                F.sum(F.when(c, _usd())).alias("_usd_cur")))
+    # USD sales are 0 when a period has no amount at all (quantity stays NULL).
     return (agg.select("region", "product_id", "product", "license_type", "country",
                        F.col("orders_base").cast("bigint"),
                        F.col("quantity_base").cast("bigint"),
                        F.col("orders_cur").cast("bigint"),
                        F.col("quantity_cur").cast("bigint"),
-                       F.col("_usd_base").cast("double").alias("sales_usd_base"),
-                       F.col("_usd_cur").cast("double").alias("sales_usd_cur"))
+                       F.coalesce(F.col("_usd_base").cast("double"), zero).alias("sales_usd_base"),
+                       F.coalesce(F.col("_usd_cur").cast("double"), zero).alias("sales_usd_cur"))
             .orderBy("region"))
 
 

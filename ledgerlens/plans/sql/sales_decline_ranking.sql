@@ -17,8 +17,8 @@ WITH paid AS (
          sum(CASE WHEN year(exec_date) = 2018 THEN quantity END) AS quantity_base,
          count(DISTINCT CASE WHEN year(exec_date) = 2019 THEN item_id END) AS orders_cur,
          sum(CASE WHEN year(exec_date) = 2019 THEN quantity END) AS quantity_cur,
-         CAST(sum(CASE WHEN year(exec_date) = 2018 THEN amount_total / rate ELSE 0 END) AS DOUBLE) AS sales_usd_base,
-         CAST(sum(CASE WHEN year(exec_date) = 2019 THEN amount_total / rate ELSE 0 END) AS DOUBLE) AS sales_usd_cur
+         CAST(coalesce(sum(CASE WHEN year(exec_date) = 2018 THEN amount_total / rate END), 0) AS DOUBLE) AS sales_usd_base,
+         CAST(coalesce(sum(CASE WHEN year(exec_date) = 2019 THEN amount_total / rate END), 0) AS DOUBLE) AS sales_usd_cur
   FROM paid GROUP BY region, product_id, product, license_type, country
 )
 SELECT CAST(row_number() OVER (ORDER BY difference, country) AS INTEGER) AS rank, *
