@@ -7,7 +7,7 @@ on one row per event, the copy from the greatest batch, then source file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import month_start, to_decimal38
@@ -19,17 +19,14 @@ EVENT_COLUMNS = ("psp_reference", "order_ref", "record_type", "currency", "gross
 def latest_per_reference(settlements: DataFrame) -> DataFrame:
     """One row per ``psp_reference``: its row with the greatest batch_number, then source_file.
 
-    Written as an aggregate (``max`` over a struct led by the ordering keys),
-    so partial aggregation runs before the shuffle and no sort of the whole
-    table by reference is needed.
+    A ``row_number`` window: one shuffle on the reference and one sort
+    within each partition.  A reference has only a few copies, so no window
+    partition is large.
     """
-    rest = [c for c in settlements.columns if c not in ("psp_reference", "batch_number", "source_file")]
-    picked = (settlements
-              .groupBy("psp_reference")
-              .agg(F.max(F.struct("batch_number", "source_file", *rest)).alias("_r")))
-    return picked.select("psp_reference", *[F.col(f"_r.{c}").alias(c) for c in rest],
-                         F.col("_r.batch_number").alias("batch_number"),
-                         F.col("_r.source_file").alias("source_file"))
+    w = Window.partitionBy("psp_reference").orderBy(F.col("batch_number").desc(),
+                                                    F.col("source_file").desc())
+    return (settlements.withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def duplicate_events(settlements: DataFrame) -> DataFrame:

@@ -32,8 +32,13 @@ def reconcilable_lines(transactions: DataFrame, lines: DataFrame, accounts: Data
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (transaction_id, line_id); equal keys are exact copies."""
-    return lines.dropDuplicates(["transaction_id", "line_id"])
+    """One row per (transaction_id, line_id); equal keys are exact copies.
+
+    Lines are hash-partitioned on transaction_id first: that partitioning
+    also satisfies the de-duplication on (transaction_id, line_id) and the
+    later per-transaction aggregate or join, so all three share one shuffle.
+    """
+    return lines.repartition("transaction_id").dropDuplicates(["transaction_id", "line_id"])
 
 
 def transaction_balance(transactions: DataFrame, lines: DataFrame) -> DataFrame:

@@ -228,33 +228,38 @@ def partial_settlement_match(flagged: DataFrame, settlements: DataFrame) -> Data
     a flagged order's ledger amount.
 
     Pairs are never enumerated.  Candidate values are counted per (order,
-    value); for each value v the complement ledger_amount - v is looked up
-    with an equi-join on (order, value).  A pair exists when the complement is
-    a different value present, or the same value held by two events.
+    value); each value is then listed twice, as a value the order *has*
+    (keyed by itself) and as the partner it *needs* (keyed by
+    ledger_amount - value).  One aggregate per (order, key) tells whether a
+    needed partner is present: a different value, or the same value held by
+    two events.  Each row is read once and the work is linear in the
+    candidates, however many an order has.
     """
-    flagged_amounts = flagged.select("order_ref", "ledger_amount")
+    amounts = flagged.select("order_ref", "ledger_amount")
     cands = (latest_per_reference(settlements)
              .where(F.col("order_ref").isNotNull() & F.col("gross").isNotNull())
-             .join(flagged_amounts.select("order_ref"), "order_ref", "left_semi")
-             .select("order_ref", to_decimal38(F.abs("gross")).alias("value")))
-    per_value = cands.groupBy("order_ref", "value").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_value.groupBy("order_ref").agg(F.sum("n").cast("bigint").alias("candidates"))
-    with_target = per_value.join(flagged_amounts, "order_ref")
-    single = (with_target.where(F.col("value") == F.col("ledger_amount"))
-              .select("order_ref").distinct().withColumn("_one", F.lit(True)))
-    probe = with_target.select(
-        "order_ref", "value", "n",
-        to_decimal38(F.col("ledger_amount") - F.col("value")).alias("complement"))
-    other = per_value.select("order_ref", F.col("value").alias("complement"),
-                             F.col("n").alias("n_complement"))
-    pairs = (probe.join(other, ["order_ref", "complement"])
-             .where((F.col("complement") != F.col("value")) | (F.col("n") >= 2))
-             .select("order_ref").distinct().withColumn("_two", F.lit(True)))
+             .join(amounts, "order_ref")
+             .groupBy("order_ref", "ledger_amount", to_decimal38(F.abs("gross")).alias("value"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    both = cands.select(
+        "order_ref", "ledger_amount",
+        F.explode(F.array(
+            F.struct(F.col("value").alias("key"), F.col("n").alias("have"),
+                     F.lit(False).alias("need")),
+            F.struct(to_decimal38(F.col("ledger_amount") - F.col("value")).alias("key"),
+                     F.lit(0).cast("bigint").alias("have"), F.lit(True).alias("need")))
+        ).alias("_e"))
+    keyed = (both.groupBy("order_ref", "ledger_amount", F.col("_e.key").alias("key"))
+             .agg(F.sum("_e.have").alias("have"), F.max("_e.need").alias("need")))
+    have, key, amount = F.col("have"), F.col("key"), F.col("ledger_amount")
+    pair = F.col("need") & (have >= 1) & ((key * 2 != amount) | (have >= 2))
+    per_order = keyed.groupBy("order_ref").agg(
+        F.sum("have").cast("bigint").alias("candidates"),
+        F.max((key == amount) & (have >= 1)).alias("_one"),
+        F.max(pair).alias("_two"))
     rows_needed = (F.when(F.col("_one"), F.lit(1)).when(F.col("_two"), F.lit(2))
                    .cast("int"))
-    return (flagged_amounts.join(counts, "order_ref", "left")
-            .join(single, "order_ref", "left")
-            .join(pairs, "order_ref", "left")
+    return (amounts.join(per_order, "order_ref", "left")
             .select("order_ref", "ledger_amount",
                     F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
                     rows_needed.alias("rows_needed")))

@@ -83,22 +83,34 @@ def paid_lines(sales_orders: DataFrame, order_items: DataFrame, customers: DataF
 
 def usd_summary(lines: DataFrame, base: Period = BASE, cur: Period = CUR) -> DataFrame:
     """Per region, product, licence type and country: distinct items,
-    quantity and USD sales of each period."""
+    quantity and USD sales of each period.
+
+    Distinct items are counted in two aggregates instead of two
+    ``COUNT(DISTINCT)``s (which would copy every row once per distinct
+    expression): first per item, marking the periods it was sold in, then
+    per group, adding the marks.
+    """
+    keys = ("region", "product_id", "product", "license_type", "country")
     b = base.contains("exec_date")
     c = cur.contains("exec_date")
+    per_item = (lines.groupBy(*keys, "item_id")
+                .agg(F.max(b.cast("int")).alias("_ib"), F.max(c.cast("int")).alias("_ic"),
+                     F.sum(F.when(b, F.col("quantity"))).alias("_qb"),
+                     F.sum(F.when(c, F.col("quantity"))).alias("_qc"),
+                     F.sum(F.when(b, _usd())).alias("_ub"),
+                     F.sum(F.when(c, _usd())).alias("_uc")))
+    agg = (per_item.groupBy(*keys)
+           .agg(F.sum(F.when(F.col("item_id").isNotNull(), F.col("_ib"))).alias("orders_base"),
+                F.sum("_qb").alias("quantity_base"),
+                F.sum(F.when(F.col("item_id").isNotNull(), F.col("_ic"))).alias("orders_cur"),
+                F.sum("_qc").alias("quantity_cur"),
+                F.sum("_ub").alias("_usd_base"), F.sum("_uc").alias("_usd_cur")))
     zero = F.lit(0.0)
-    agg = (lines.groupBy("region", "product_id", "product", "license_type", "country")
-           .agg(F.count_distinct(F.when(b, F.col("item_id"))).alias("orders_base"),
-                F.sum(F.when(b, F.col("quantity"))).alias("quantity_base"),
-                F.count_distinct(F.when(c, F.col("item_id"))).alias("orders_cur"),
-                F.sum(F.when(c, F.col("quantity"))).alias("quantity_cur"),
-                F.sum(F.when(b, _usd())).alias("_usd_base"),
-                F.sum(F.when(c, _usd())).alias("_usd_cur")))
     # USD sales are 0 when a period has no amount at all (quantity stays NULL).
-    return (agg.select("region", "product_id", "product", "license_type", "country",
-                       F.col("orders_base").cast("bigint"),
+    return (agg.select(*keys,
+                       F.coalesce(F.col("orders_base"), F.lit(0)).cast("bigint").alias("orders_base"),
                        F.col("quantity_base").cast("bigint"),
-                       F.col("orders_cur").cast("bigint"),
+                       F.coalesce(F.col("orders_cur"), F.lit(0)).cast("bigint").alias("orders_cur"),
                        F.col("quantity_cur").cast("bigint"),
                        F.coalesce(F.col("_usd_base").cast("double"), zero).alias("sales_usd_base"),
                        F.coalesce(F.col("_usd_cur").cast("double"), zero).alias("sales_usd_cur"))
@@ -112,20 +124,35 @@ def fx_rate_change(lines: DataFrame, base: Period = BASE, cur: Period = CUR,
 
     A row of the other period contributes a filler 0 to the distinct set, as
     in the original analysis, so n distinct rates average to sum / (n + 1)
-    when the group has rows in both periods.
+    when the group has rows in both periods.  Each distinct rate is found
+    once (with the periods it occurs in), then the sets are summed per group.
     """
     rows = lines.where(F.col("region").isNotNull() & (F.col("region") != home_region)
                        & (F.col("currency") != home_currency))
-    zero = F.lit(0).cast("decimal(12,6)")
-    b = F.when(base.contains("exec_date"), F.col("rate")).otherwise(zero)
-    c = F.when(cur.contains("exec_date"), F.col("rate")).otherwise(zero)
-    agg = (rows.groupBy("region", "currency")
-           .agg(F.sum_distinct(b).alias("_sb"), F.count_distinct(b).alias("_nb"),
-                F.sum_distinct(c).alias("_sc"), F.count_distinct(c).alias("_nc")))
-    rate_base = F.col("_sb").cast("double") / F.col("_nb").cast("double")
-    rate_cur = F.col("_sc").cast("double") / F.col("_nc").cast("double")
-    return (agg.select("region", "currency", rate_base.alias("rate_base"),
-                       rate_cur.alias("rate_cur"))
+    b = base.contains("exec_date")
+    c = cur.contains("exec_date")
+    per_rate = (rows.groupBy("region", "currency", "rate")
+                .agg(F.max(b.cast("int")).alias("_ib"), F.max(c.cast("int")).alias("_ic"),
+                     F.max((~b).cast("int")).alias("_nb"), F.max((~c).cast("int")).alias("_nc")))
+    r = F.col("rate")
+    agg = per_rate.groupBy("region", "currency").agg(
+        F.sum(F.when(F.col("_ib") == 1, r)).alias("_sb"),
+        F.sum(F.col("_ib")).alias("_kb"),
+        F.max(F.col("_nb")).alias("_fb"),
+        F.max((F.col("_ib") == 1) & (r == 0)).alias("_zb"),
+        F.sum(F.when(F.col("_ic") == 1, r)).alias("_sc"),
+        F.sum(F.col("_ic")).alias("_kc"),
+        F.max(F.col("_nc")).alias("_fc"),
+        F.max((F.col("_ic") == 1) & (r == 0)).alias("_zc"))
+
+    def mean(total: str, count: str, filler: str, zero_seen: str):
+        # Distinct values: the period's own rates, plus 0 from other-period rows
+        # unless 0 is already one of them.
+        n = F.col(count) + F.when((F.col(filler) == 1) & ~F.col(zero_seen), 1).otherwise(0)
+        return F.coalesce(F.col(total), F.lit(0)).cast("double") / n.cast("double")
+
+    return (agg.select("region", "currency", mean("_sb", "_kb", "_fb", "_zb").alias("rate_base"),
+                       mean("_sc", "_kc", "_fc", "_zc").alias("rate_cur"))
             .withColumn("rate_change_pct", percent_change(F.col("rate_cur"), F.col("rate_base")))
             .orderBy("region"))
 
@@ -136,12 +163,22 @@ def period_snapshot(lines: DataFrame, period: Period) -> DataFrame:
     Grouped by the snapshot keys and the order date, which is not output:
     equal rows are valid results and are never merged.
     """
-    rows = lines.where(period.contains("exec_date"))
-    agg = (rows.groupBy(*SNAPSHOT_KEYS, "exec_date")
+    return period_snapshots(lines, [period])
+
+
+def period_snapshots(lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Snapshots of several periods (of different years) in one aggregate,
+    tagged with ``period_year``; the order date decides the period."""
+    tag = None
+    for p in periods:
+        tag = (F.when(p.contains("exec_date"), F.lit(p.year)) if tag is None
+               else tag.when(p.contains("exec_date"), F.lit(p.year)))
+    rows = lines.withColumn("period_year", tag).where(F.col("period_year").isNotNull())
+    agg = (rows.groupBy("period_year", *SNAPSHOT_KEYS, "exec_date")
            .agg(F.count_distinct("order_id").alias("orders"),
                 F.sum("quantity").alias("quantity"),
                 to_decimal38(F.sum("amount_total")).alias("sales")))
-    return agg.select(F.lit(period.year).alias("period_year"), *SNAPSHOT_KEYS,
+    return agg.select(F.col("period_year").cast("int"), *SNAPSHOT_KEYS,
                       F.col("orders").cast("bigint"), F.col("quantity").cast("bigint"), "sales")
 
 

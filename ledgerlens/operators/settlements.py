@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.gateway import latest_per_reference
@@ -23,19 +23,19 @@ def merge_upsert(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     files again yields the same table.
     """
     vals = [c for c in MERGED_COLUMNS if c != "psp_reference"]
-    # Stored rows rank below new ones, then by batch number (zero-padded so it
-    # orders numerically as text) and source file.
-    old = stored.select(
-        "psp_reference",
-        F.struct(F.lit(0).alias("p"),
-                 F.lpad(F.col("batch_number").cast("string"), 12, "0").alias("k1"),
-                 F.col("source_file").alias("k2"), F.lit(0).alias("k3"), *vals).alias("_r"))
-    new = new_rows.select(
-        "psp_reference",
-        F.struct(F.lit(1).alias("p"), F.lit("").alias("k1"), F.col("source_file").alias("k2"),
-                 F.col("line_no").cast("int").alias("k3"), *vals).alias("_r"))
-    picked = old.unionByName(new).groupBy("psp_reference").agg(F.max("_r").alias("_r"))
-    return picked.select("psp_reference", *[F.col(f"_r.{c}").alias(c) for c in vals])
+    # New rows rank above stored ones; new rows by file name then line
+    # number, stored rows by batch number then source file.
+    old = stored.select("psp_reference", *vals, F.lit(0).alias("_p"),
+                        F.col("batch_number").cast("long").alias("_k1"),
+                        F.col("source_file").alias("_k2"))
+    new = new_rows.select("psp_reference", *vals, F.lit(1).alias("_p"),
+                          F.col("line_no").cast("long").alias("_k1"),
+                          F.col("source_file").alias("_k2"))
+    w = Window.partitionBy("psp_reference").orderBy(
+        F.col("_p").desc(), F.when(F.col("_p") == 1, F.col("_k2")).desc(),
+        F.col("_k1").desc(), F.col("_k2").desc())
+    return (old.unionByName(new).withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1).select("psp_reference", *vals))
 
 
 def resend_changes(new_rows: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import reconcile as rc
 from ledgerlens.operators.ledger import reconcilable_lines
 from ledgerlens.plans.settlement_loading import ingest_and_merge
-from ledgerlens.session import new_run_dir
+from ledgerlens.session import materialize, new_run_dir
 from ledgerlens.sources.sinks import store_table, write_report
 from ledgerlens.sources.tables import Tables
 
@@ -36,6 +36,12 @@ def _flagged(t: Tables, settlements: DataFrame | None = None) -> DataFrame:
     return rc.discrepancies(_totals(t, settlements))
 
 
+def _flagged_once(t: Tables) -> DataFrame:
+    """The flagged orders, computed once and checkpointed, for jobs that read
+    them in several branches."""
+    return materialize(_flagged(t))
+
+
 def ledger_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines on non-offsetting accounts with order reference, type and currency."""
     return _ledger(Tables(spark, tables_dir))
@@ -68,7 +74,7 @@ def gateway_drilldown(spark: SparkSession, tables_dir: str,
 def review_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged orders' ledger transactions with currency and signed amount."""
     t = Tables(spark, tables_dir)
-    return (rc.review_transactions(_ledger(t), t.ledger_currencies, _flagged(t))
+    return (rc.review_transactions(_ledger(t), t.ledger_currencies, _flagged_once(t))
             .orderBy("order_ref"))
 
 
@@ -80,7 +86,7 @@ def _final(t: Tables, flagged: DataFrame, settlements: DataFrame) -> DataFrame:
 def final_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged transactions beside their order's gateway total per currency."""
     t = Tables(spark, tables_dir)
-    return _final(t, _flagged(t), t.gateway_settlements).orderBy("order_ref")
+    return _final(t, _flagged_once(t), t.gateway_settlements).orderBy("order_ref")
 
 
 def finance_review_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -107,7 +113,7 @@ def audit_sample(spark: SparkSession, tables_dir: str, n: int = 25, seed: str =
 def missing_component(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each flagged order's ledger holds only the fee, only the net, or neither."""
     t = Tables(spark, tables_dir)
-    return rc.missing_component(_flagged(t), t.gateway_settlements)
+    return rc.missing_component(_flagged_once(t), t.gateway_settlements)
 
 
 def tolerance_breaks(spark: SparkSession, tables_dir: str, tolerance: float = 0.05) -> DataFrame:
@@ -118,7 +124,7 @@ def tolerance_breaks(spark: SparkSession, tables_dir: str, tolerance: float = 0.
 def break_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diagnosed discrepancies per booking month and diagnosis."""
     t = Tables(spark, tables_dir)
-    diagnosed = rc.missing_component(_flagged(t), t.gateway_settlements)
+    diagnosed = materialize(rc.missing_component(_flagged_once(t), t.gateway_settlements))
     return rc.break_trend(diagnosed, t.gateway_settlements)
 
 
@@ -149,7 +155,7 @@ def currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partial_settlement_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether one or two gateway events explain each flagged order's ledger amount."""
     t = Tables(spark, tables_dir)
-    return rc.partial_settlement_match(_flagged(t), t.gateway_settlements)
+    return rc.partial_settlement_match(_flagged_once(t), t.gateway_settlements)
 
 
 def amount_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,4 +182,4 @@ def discrepancy_aging(spark: SparkSession, tables_dir: str,
                       as_of: dt.date = dt.date(2020, 1, 31)) -> DataFrame:
     """Open discrepancies bucketed by days since the order's last ledger activity."""
     t = Tables(spark, tables_dir)
-    return rc.discrepancy_aging(_flagged(t), t.ledger_transactions, as_of)
+    return rc.discrepancy_aging(_flagged_once(t), t.ledger_transactions, as_of)

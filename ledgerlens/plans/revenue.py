@@ -36,12 +36,7 @@ def _snapshots(t: Tables, years: Sequence[int] = (BASE.year, CUR.year),
                sales_orders: DataFrame | None = None) -> DataFrame:
     """Snapshots of the given years, computed lazily and stacked."""
     periods = [first_half(y) for y in years]
-    lines = _lines(t, periods, sales_orders)
-    out = None
-    for p in periods:
-        snap = rv.period_snapshot(lines, p)
-        out = snap if out is None else out.unionByName(snap)
-    return out
+    return rv.period_snapshots(_lines(t, periods, sales_orders), periods)
 
 
 def snapshot_of(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
@@ -70,10 +65,10 @@ def fx_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_snapshots(spark: SparkSession, t: Tables, path: str,
                     years: Sequence[int] = (BASE.year, CUR.year)) -> DataFrame:
-    """Compute and store one snapshot per period year, each replacing only its partition."""
+    """Compute the snapshots of ``years`` in one pass and store them, each year
+    replacing only its own partition of the store."""
     store = PeriodStore(spark, path)
-    for y in years:
-        store.write(_snapshots(t, [y]))
+    store.write(_snapshots(t, years))
     return store.read(_SNAPSHOT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ records which input files each batch id covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -41,8 +41,6 @@ def run_until_caught_up(writer, query_name: str | None = None) -> None:
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """For each key, the row with the greatest ``order`` columns (an aggregate,
-    so partial aggregation runs before the shuffle)."""
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    picked = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_r"))
-    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest])
+    """For each key, the row with the greatest ``order`` columns."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
