@@ -2,7 +2,7 @@
 
 Exports arrive as one table row per physical line (file_name, line_no,
 line), or as CSV files that :func:`report_lines_from_files` turns into that
-shape.  Line 1 of each file is its header; fields are bound to columns by
+shape (lines end at LF, CR LF or CR).  Line 1 of each file is its header; fields are bound to columns by
 header name, because some exports swap the Fee and Net columns.
 
 Parsing runs entirely in Spark SQL expressions: a regular expression checks
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,21 +135,47 @@ def parse_report_lines(lines: DataFrame) -> ParsedExports:
 def report_lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read CSV export files as (file_name, line_no, line) rows.
 
-    Each file is read whole by one task (exports are bounded weekly files)
-    and split into numbered physical lines, so line numbers are exact
-    without any global ordering.  ``file_name`` is the file's base name.
+    Files are read as splittable text, so a very large export is spread
+    over many tasks; :func:`number_lines` then numbers the lines exactly.
+    ``file_name`` is the file's base name; a leading byte-order mark is
+    dropped by the reader.
     """
-    raw = spark.read.text(paths, wholetext=True)
-    return lines_from_file_text(raw.select(F.col("_metadata.file_path").alias("path"), "value"))
+    return number_lines(text_scan(spark.read.text(paths)))
 
 
-def lines_from_file_text(files: DataFrame) -> DataFrame:
-    """Split (path, value) rows holding whole files into numbered lines."""
-    parts = F.split(F.regexp_replace("value", r"(\r?\n)$", ""), r"\r?\n")
-    return files.select(
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(parts).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+def text_scan(text: DataFrame) -> DataFrame:
+    """Tag the rows of a text file scan with their file, split and position.
+
+    Must be applied directly to the scan (no shuffle in between): the row
+    id is then the partition index and the row's place within the
+    partition, and each split's lines are contiguous and in file order.
+    """
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        F.col("value").alias("line"))
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for a :func:`text_scan` frame.
+
+    A line is numbered by its place within its split plus the line count
+    of the file's earlier splits.  Only the per-split summary (one row per
+    split) is aggregated and windowed per file, so no file's lines are
+    gathered into one task; the summary is joined back to the lines, and
+    adaptive execution broadcasts it once its measured size allows.
+    """
+    splits = scan.groupBy("_path", "_block").agg(
+        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy("_path").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return scan.join(offsets, ["_path", "_block"]).select(
+        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line")
 
 
 STAGED_SCHEMA = T.StructType([

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerlens.sources.gateway_csv import (
     STAGED_COLUMNS,
     STAGED_SCHEMA,
-    lines_from_file_text,
+    number_lines,
     parse_report_lines,
 )
 from ledgerlens.sources.tables import SCHEMAS
@@ -37,19 +37,23 @@ def ingest_export_files(spark: SparkSession, landing_dir: str, paths: StreamPath
                         files_per_trigger: int = 1) -> DataFrame:
     """Ingest gateway CSV export files as they land, exactly once.
 
-    The file source reads each export whole (one row per file) and records
-    in the checkpoint which files every micro-batch covered, so a file is
+    The file source reads the exports as splittable text and records in
+    the checkpoint which files every micro-batch covered, so a file is
     never processed twice and a restart resumes where it stopped.  Each
-    micro-batch is parsed with the batch parser and appends typed rows to
-    the staging table and rejected lines to the quarantine table, both
-    keyed by batch id.  Returns the staging table.
+    micro-batch numbers its lines per file, is parsed with the batch parser
+    and appends typed rows to the staging table and rejected lines to the
+    quarantine table, both keyed by batch id.  Returns the staging table.
     """
-    files = (spark.readStream.format("text").option("wholetext", "true")
+    files = (spark.readStream.format("text")
              .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.col("value").alias("line")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_report_lines(lines_from_file_text(batch))
+        scan = batch.select("_path", "_block", F.monotonically_increasing_id().alias("_rid"),
+                            "line")
+        parsed = parse_report_lines(number_lines(scan))
         write_batch(parsed.rows, f"{paths.output}/staging", batch_id)
         write_batch(parsed.quarantine, f"{paths.output}/quarantine", batch_id)
 

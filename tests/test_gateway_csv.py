@@ -155,5 +155,31 @@ def test_files_round_trip(spark, scratch):
         with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
             fh.write("\r\n".join(lines) + "\r\n")
     from_files = report_lines_from_files(spark, folder)
-    assert sorted(tuple(r) for r in from_files.collect()) == \
-        sorted(tuple(r) for r in made_up_lines(spark).collect())
+    # The file reader drops a leading byte-order mark; nothing else changes.
+    expected = [(f, n, line.removeprefix("\ufeff") if n == 1 else line)
+                for f, n, line in made_up_lines(spark).collect()]
+    assert sorted(tuple(r) for r in from_files.collect()) == sorted(expected)
+
+
+def test_line_numbers_exact_across_splits(spark, scratch):
+    """A file cut into many small splits still gets exact line numbers."""
+    import os
+    folder = f"{scratch}/big"
+    os.makedirs(folder)
+    expected = []
+    for name, count in (("big.csv", 3000), ("small.csv", 7)):
+        lines = [",".join(CANONICAL)] + [
+            f"P{name[0]}{i},O{i % 97},Settled,2019-01-02 03:04:05,EUR,{i}.00,0.{i % 10}0,"
+            f"{i - 1}.{10 - i % 10 if i % 10 else 0}0" for i in range(1, count)]
+        lines.insert(500 % len(lines), "")
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(name, n, line) for n, line in enumerate(lines, start=1)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = report_lines_from_files(spark, folder)
+        assert got.rdd.getNumPartitions() > 10
+        assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
