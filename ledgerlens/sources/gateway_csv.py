@@ -115,7 +115,13 @@ def parse_report_lines(lines: DataFrame) -> ParsedExports:
               .when(~amounts_ok, F.lit("bad_amount"))
               .when(~F.coalesce(F.col("booking_time").rlike(_BOOKING), F.lit(False))
                     | booking.isNull(), F.lit("bad_booking_date")))
-    checked = data.withColumn("_reason", reason).withColumn("_booking", booking)
+    # The parsed fields and the verdict travel as one struct through a
+    # one-element ``inline``.  A filter on a generated column cannot be pushed
+    # below the generator, so the split and the checks run once per line
+    # instead of once per reference to them in the filter.
+    fenced = data.select(F.inline(F.array(F.struct(
+        *[F.col(c) for c in data.columns], reason.alias("_reason")))))
+    checked = fenced
     rows = checked.where(F.col("_reason").isNull()).select(
         "psp_reference",
         F.when(F.col("order_ref") != "", F.col("order_ref")).alias("order_ref"),
