@@ -2,12 +2,12 @@
 
 The window count is exact and never enumerates (payment, event) pairs: a
 reference holding a large share of all rows would otherwise pair every
-payment with every event of its week.  Events are reduced to distinct
-(order, psp, day); an event seen on one day only is counted per (order,
-day), and each payment probes the 2w + 1 days of its window with an
-equi-join on (order, day).  Events seen on several days (re-sent with a
-different booking time, at most a few copies each) are matched
-individually and de-duplicated per payment.
+payment with every event of its week.  Instead each event is spread over
+the payment dates whose window holds it and counted per (order, date);
+the table of counts has at most one row per order and calendar day, and
+each payment finds its count with an equi-join on (order, date).  The
+de-duplication shuffles on (order, event, date), so one order's events
+spread over many tasks, and the count is combined map-side.
 """
 
 from __future__ import annotations
@@ -52,23 +52,21 @@ def settled_events(settlements: DataFrame) -> DataFrame:
 
 
 def window_match_counts(payments: DataFrame, events: DataFrame, days: int = 3) -> DataFrame:
-    """Per payment, the distinct events of its order within ``days`` days."""
-    ev = events.select("order_ref", "psp_reference", "day").distinct()
-    spread = ev.groupBy("order_ref", "psp_reference").agg(F.count(F.lit(1)).alias("_nd"))
-    ev = ev.join(spread, ["order_ref", "psp_reference"])
-    single = (ev.where(F.col("_nd") == 1).groupBy("order_ref", "day")
-              .agg(F.count(F.lit(1)).alias("_n")))
-    multi = ev.where(F.col("_nd") > 1).select("order_ref", "psp_reference", "day")
-    probe = payments.select(
-        "transaction_id", "order_ref",
-        F.explode(F.sequence(F.date_sub("tran_date", days), F.date_add("tran_date", days)))
-        .alias("day"))
-    c1 = (probe.join(single, ["order_ref", "day"]).groupBy("transaction_id")
-          .agg(F.sum("_n").alias("_c1")))
-    c2 = (probe.join(multi, ["order_ref", "day"]).select("transaction_id", "psp_reference")
-          .distinct().groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_c2")))
-    n = (F.coalesce(F.col("_c1"), F.lit(0)) + F.coalesce(F.col("_c2"), F.lit(0))).cast("bigint")
-    return (payments.join(c1, "transaction_id", "left").join(c2, "transaction_id", "left")
+    """Per payment, the distinct events of its order within ``days`` days.
+
+    Each event day is spread over the 2 * days + 1 payment dates whose
+    window holds it.  De-duplicating (order, event, date) counts an event
+    seen on several days once, and counting per (order, date) gives, for
+    every possible payment date, the number of distinct events in its
+    window.  Payments look their count up with an equi-join.
+    """
+    covered = (events.select("order_ref", "psp_reference",
+                             F.explode(F.sequence(F.date_sub("day", days),
+                                                  F.date_add("day", days))).alias("tran_date"))
+               .distinct()
+               .groupBy("order_ref", "tran_date").agg(F.count(F.lit(1)).alias("_n")))
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    return (payments.join(covered, ["order_ref", "tran_date"], "left")
             .select("transaction_id", "order_ref", "tran_date", n.alias("matched_events"),
                     (n > 0).alias("matched")))
 

@@ -197,3 +197,29 @@ def test_incremental_refresh_equals_full_run(spark, scratch, sf001):
     again = sorted(map(tuple, rec.refresh().collect()))  # nothing new
     full = sorted(map(tuple, JOBS["recon_order_totals"](spark, sf001).collect()))
     assert first == full and again == full
+
+
+def test_window_counts_hot_order_brute_force(spark):
+    """One order holds most rows; events re-sent on nearby days count once."""
+    import random
+    rng = random.Random(7)
+    d0 = dt.date(2019, 1, 1)
+    pays = [(i, "HOT" if i % 4 else f"O{i % 3}", d0 + dt.timedelta(days=rng.randrange(40)))
+            for i in range(400)]
+    evs = []
+    for j in range(300):
+        ref = "HOT" if j % 5 else f"O{j % 3}"
+        day = d0 + dt.timedelta(days=rng.randrange(40))
+        evs.append((f"e{j}", ref, day))
+        if j % 3 == 0:   # re-sent with another booking day, sometimes in the same window
+            evs.append((f"e{j}", ref, day + dt.timedelta(days=rng.choice([1, 2, 5, 9]))))
+        if j % 7 == 0:   # exact repeat
+            evs.append((f"e{j}", ref, day))
+    p_df = spark.createDataFrame(pays, "transaction_id bigint, order_ref string, tran_date date")
+    e_df = spark.createDataFrame(evs, "psp_reference string, order_ref string, day date")
+    got = {r.transaction_id: (r.matched_events, r.matched)
+           for r in window_match_counts(p_df, e_df).collect()}
+    for tid, ref, day in pays:
+        want = {psp for psp, r, d in evs if r == ref and abs((d - day).days) <= 3}
+        assert got[tid] == (len(want), len(want) > 0)
+    assert len(got) == len(pays)
