@@ -86,6 +86,7 @@ JOBS: dict[str, Job] = {
     "sales_monthly_usd_trend": rv.monthly_usd_trend,
     "sales_currency_mix": rv.currency_mix,
     "sales_usd_asof": rv.usd_asof,
+    "sales_license_mix_change": rv.license_mix_change,
     "sales_customer_retention": rv.customer_retention,
     "sales_distinct_customers_approx": rv.distinct_customers_approx,
     "sales_order_value_quantiles": rv.order_value_quantiles,

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
@@ -365,7 +365,7 @@ def _converted_items(sales_orders: DataFrame, order_items: DataFrame, customers:
     day_rates = filled.select(F.col("rate_date").alias("exec_date"), "currency", "rate")
     orders = orders.join(day_rates, ["exec_date", "currency"])
     items = order_items.dropDuplicates(["item_id"]).select(
-        "item_id", "order_id", "product_id", "amount_total")
+        "item_id", "order_id", "product_id", "license_type", "amount_total")
     if products is not None:
         items = items.join(products.select("product_id"), "product_id")
     return items.join(orders, "order_id")
@@ -404,6 +404,41 @@ def usd_asof(sales_orders: DataFrame, order_items: DataFrame, customers: DataFra
                  F.coalesce(F.sum(_usd()).cast("double"), F.lit(0.0)).alias("sales_usd")))
 
 
+def license_mix_change(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame,
+                       countries: DataFrame, filled: DataFrame, base: Period = BASE,
+                       cur: Period = CUR) -> DataFrame:
+    """Per country and licence type: paid items and USD sales of each
+    period, the licence type's share of the country's USD sales in each,
+    and the change of that share.
+
+    A shift from new licences to cheaper renewals lowers revenue with no
+    change of price or rate; the share change shows it.  Items are distinct
+    and converted at the carried-forward rate.  A NULL licence type is its
+    own group.  The share window holds one country's few licence types.
+    """
+    items = _converted_items(sales_orders, order_items, customers, countries, filled, False,
+                             (base, cur))
+    b = base.contains("exec_date")
+    c = cur.contains("exec_date")
+    agg = (items.groupBy("country", "license_type")
+           .agg(F.count(F.when(b, F.lit(1))).alias("items_base"),
+                F.count(F.when(c, F.lit(1))).alias("items_cur"),
+                F.coalesce(F.sum(F.when(b, _usd())).cast("double"), F.lit(0.0))
+                .alias("sales_usd_base"),
+                F.coalesce(F.sum(F.when(c, _usd())).cast("double"), F.lit(0.0))
+                .alias("sales_usd_cur")))
+    w = Window.partitionBy("country")
+
+    def share(col: str) -> Column:
+        total = F.sum(col).over(w)
+        return F.when(total != 0, F.col(col) / total)
+
+    return (agg.select("country", "license_type", "items_base", "items_cur", "sales_usd_base",
+                       "sales_usd_cur", share("sales_usd_base").alias("share_base"),
+                       share("sales_usd_cur").alias("share_cur"))
+            .withColumn("share_change", F.col("share_cur") - F.col("share_base")))
+
+
 def customer_retention(sales_orders: DataFrame, customers: DataFrame, countries: DataFrame,
                        base: Period = BASE, cur: Period = CUR) -> DataFrame:
     """Per country: paying customers of the earlier period, how many paid

@@ -192,6 +192,13 @@ def usd_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
                        t.shop_products, _filled(t))
 
 
+def license_mix_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the licence types' shares of USD sales in both periods."""
+    t = Tables(spark, tables_dir)
+    return rv.license_mix_change(t.sales_orders, t.order_items, t.shop_customers,
+                                 t.shop_countries, _filled(t))
+
+
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, base-period paying customers retained and new customers."""
     t = Tables(spark, tables_dir)
