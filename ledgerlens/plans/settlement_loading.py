@@ -6,17 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.settlements import merge_upsert, resend_changes
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources.gateway_csv import parse_report_lines, report_lines_from_files
+from ledgerlens.sources.gateway_csv import (
+    OUTCOME_SCHEMA,
+    parse_report_lines,
+    quarantine_from_outcomes,
+    report_lines_from_files,
+    staged_from_outcomes,
+)
 from ledgerlens.sources.sinks import store_table
 from ledgerlens.sources.tables import Tables
 
 
 def ingest_exports(spark: SparkSession, report_lines: DataFrame, work_dir: str) -> DataFrame:
-    """Parse export lines, store the typed rows in a staging table and the
-    rejected lines in a quarantine table, and return the staged rows."""
-    parsed = parse_report_lines(report_lines)
-    store_table(parsed.quarantine, f"{work_dir}/quarantine")
-    return store_table(parsed.rows, f"{work_dir}/staging")
+    """Parse export lines once and store the outcome partitioned by validity.
+
+    ``<work_dir>/parsed/valid=true`` is the staging table of typed rows and
+    ``valid=false`` the quarantine of rejected lines with their reasons
+    (read them with :func:`staged_rows` and :func:`quarantined_lines`).  An
+    existing target is refused.  Returns the staged rows.
+    """
+    outcomes = parse_report_lines(report_lines).outcomes
+    outcomes.write.mode("errorifexists").partitionBy("valid").parquet(f"{work_dir}/parsed")
+    return staged_rows(spark, work_dir)
+
+
+def _stored_outcomes(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{work_dir}/parsed")
+
+
+def staged_rows(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stored staging rows of an ingest run."""
+    return staged_from_outcomes(_stored_outcomes(spark, work_dir))
+
+
+def quarantined_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stored quarantine of an ingest run."""
+    return quarantine_from_outcomes(_stored_outcomes(spark, work_dir))
 
 
 def ingest_and_merge(spark: SparkSession, report_lines: DataFrame, settlements: DataFrame,

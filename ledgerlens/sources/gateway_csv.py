@@ -48,10 +48,34 @@ _BOOKING = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 @dataclass
 class ParsedExports:
-    """Typed settlement rows and quarantined lines of a set of exports."""
+    """The outcome of parsing a set of exports, one row per data line.
+
+    ``outcomes`` has the staged columns (typed values set for valid lines),
+    the raw ``line`` and ``reason`` of rejected lines, and ``valid``.  It is
+    one pass over the lines, so a job can store it once, partitioned by
+    ``valid``, and read the staging rows and the quarantine back from it.
+    """
+
+    outcomes: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """Typed settlement rows of the valid lines."""
+        return staged_from_outcomes(self.outcomes)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Rejected lines with their file, line number and reason."""
+        return quarantine_from_outcomes(self.outcomes)
 
-    rows: DataFrame
-    quarantine: DataFrame
+
+def staged_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("valid")).select(*STAGED_COLUMNS)
+
+
+def quarantine_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(~F.col("valid")).select(
+        F.col("source_file").alias("file_name"), "line_no", "line", "reason")
 
 
 def _unquote(field: Column) -> Column:
@@ -121,21 +145,28 @@ def parse_report_lines(lines: DataFrame) -> ParsedExports:
     # instead of once per reference to them in the filter.
     fenced = data.select(F.inline(F.array(F.struct(
         *[F.col(c) for c in data.columns], reason.alias("_reason")))))
-    checked = fenced
-    rows = checked.where(F.col("_reason").isNull()).select(
-        "psp_reference",
-        F.when(F.col("order_ref") != "", F.col("order_ref")).alias("order_ref"),
-        "record_type",
-        F.to_timestamp_ntz(F.col("booking_time"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("booking_time"),
-        F.when(F.col("currency") != "", F.col("currency")).alias("currency"),
-        F.col("gross").cast("decimal(18,2)").alias("gross"),
-        F.col("fee").cast("decimal(18,2)").alias("fee"),
-        F.col("net").cast("decimal(18,2)").alias("net"),
+    valid = F.col("_reason").isNull()
+    typed = {
+        "psp_reference": F.col("psp_reference"),
+        "order_ref": F.when(F.col("order_ref") != "", F.col("order_ref")),
+        "record_type": F.col("record_type"),
+        "booking_time": F.to_timestamp_ntz(F.col("booking_time"),
+                                           F.lit("yyyy-MM-dd HH:mm:ss")),
+        "currency": F.when(F.col("currency") != "", F.col("currency")),
+        "gross": F.col("gross").cast("decimal(18,2)"),
+        "fee": F.col("fee").cast("decimal(18,2)"),
+        "net": F.col("net").cast("decimal(18,2)"),
+    }
+    # Typed values only for valid lines (a rejected line's fields may not
+    # cast); the raw line and the reason only for rejected ones.
+    outcomes = fenced.select(
+        *[F.when(valid, c).alias(name) for name, c in typed.items()],
         F.col("file_name").alias("source_file"),
-        F.col("line_no").cast("int").alias("line_no"))
-    quarantine = checked.where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("_reason").alias("reason"))
-    return ParsedExports(rows, quarantine)
+        F.col("line_no").cast("int").alias("line_no"),
+        F.when(~valid, F.col("line")).alias("line"),
+        F.col("_reason").alias("reason"),
+        valid.alias("valid"))
+    return ParsedExports(outcomes)
 
 
 def report_lines_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -196,3 +227,11 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
 ])
+
+# The stored parse outcome: staged columns, the rejected line and reason, and
+# the partition column ``valid``.
+OUTCOME_SCHEMA = T.StructType(STAGED_SCHEMA.fields + [
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("valid", T.BooleanType()),
+])

@@ -4,26 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.gateway_csv import (
-    STAGED_COLUMNS,
-    STAGED_SCHEMA,
+    OUTCOME_SCHEMA,
     number_lines,
     parse_report_lines,
+    quarantine_from_outcomes,
+    staged_from_outcomes,
 )
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming.common import latest_by, read_batches, run_until_caught_up, write_batch
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 
 @dataclass
 class StreamPaths:
@@ -40,9 +35,10 @@ def ingest_export_files(spark: SparkSession, landing_dir: str, paths: StreamPath
     The file source reads the exports as splittable text and records in
     the checkpoint which files every micro-batch covered, so a file is
     never processed twice and a restart resumes where it stopped.  Each
-    micro-batch numbers its lines per file, is parsed with the batch parser
-    and appends typed rows to the staging table and rejected lines to the
-    quarantine table, both keyed by batch id.  Returns the staging table.
+    micro-batch numbers its lines per file, is parsed once with the batch
+    parser and stores the outcome under its batch id, partitioned by
+    validity: typed staging rows and quarantined lines.  Returns the
+    staging rows.
     """
     files = (spark.readStream.format("text")
              .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir)
@@ -53,21 +49,30 @@ def ingest_export_files(spark: SparkSession, landing_dir: str, paths: StreamPath
     def process(batch: DataFrame, batch_id: int) -> None:
         scan = batch.select("_path", "_block", F.monotonically_increasing_id().alias("_rid"),
                             "line")
-        parsed = parse_report_lines(number_lines(scan))
-        write_batch(parsed.rows, f"{paths.output}/staging", batch_id)
-        write_batch(parsed.quarantine, f"{paths.output}/quarantine", batch_id)
+        outcomes = parse_report_lines(number_lines(scan)).outcomes
+        (outcomes.write.mode("overwrite").partitionBy("valid")
+         .parquet(f"{paths.output}/parsed/batch_id={batch_id}"))
 
     run_until_caught_up(files.writeStream.foreachBatch(process)
                         .option("checkpointLocation", paths.checkpoint))
     return staged_rows(spark, paths.output)
 
 
+def _outcomes(spark: SparkSession, output: str) -> DataFrame:
+    schema = T.StructType(OUTCOME_SCHEMA.fields[:-1] + [
+        T.StructField("batch_id", T.LongType()), OUTCOME_SCHEMA.fields[-1]])
+    try:
+        return spark.read.schema(schema).parquet(f"{output}/parsed")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def staged_rows(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/staging", STAGED_SCHEMA).select(*STAGED_COLUMNS)
+    return staged_from_outcomes(_outcomes(spark, output))
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+    return quarantine_from_outcomes(_outcomes(spark, output))
 
 
 DEDUP_COLUMNS = ("psp_reference", "order_ref", "record_type", "currency", "gross", "fee", "net",

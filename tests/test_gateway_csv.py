@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.sources.gateway_csv import parse_report_lines, report_lines_from_files
+from ledgerlens.sources.gateway_csv import STAGED_COLUMNS, parse_report_lines, report_lines_from_files
 from ledgerlens.sources.tables import SCHEMAS
 
 CANONICAL = ["psp reference", "merchant reference", "type", "booking date", "currency", "gross",
@@ -183,3 +183,24 @@ def test_line_numbers_exact_across_splits(spark, scratch):
         assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_stored_ingest_splits_outcomes(spark, scratch):
+    """One stored parse gives the staging rows and the quarantine; reruns are refused."""
+    from ledgerlens.plans.settlement_loading import ingest_exports, quarantined_lines, staged_rows
+    lines = made_up_lines(spark)
+    parsed = parse_report_lines(lines)
+    work = f"{scratch}/ingest"
+    returned = ingest_exports(spark, lines, work)
+    assert returned.columns == list(STAGED_COLUMNS)
+    assert sorted(map(tuple, returned.collect()), key=str) == \
+        sorted(map(tuple, parsed.rows.collect()), key=str)
+    assert sorted(map(tuple, staged_rows(spark, work).collect()), key=str) == \
+        sorted(map(tuple, parsed.rows.collect()), key=str)
+    stored_bad = quarantined_lines(spark, work)
+    assert stored_bad.columns == ["file_name", "line_no", "line", "reason"]
+    assert sorted(map(tuple, stored_bad.collect()), key=str) == \
+        sorted(map(tuple, parsed.quarantine.collect()), key=str)
+    assert stored_bad.count() > 0
+    with pytest.raises(Exception):
+        ingest_exports(spark, lines, work)
