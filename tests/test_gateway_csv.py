@@ -204,3 +204,24 @@ def test_stored_ingest_splits_outcomes(spark, scratch):
     assert stored_bad.count() > 0
     with pytest.raises(Exception):
         ingest_exports(spark, lines, work)
+
+
+def test_line_numbers_gzip_and_cr_endings(spark, scratch):
+    """Compressed exports (read whole) and lone-CR line ends number exactly."""
+    import gzip
+    import os
+    folder = f"{scratch}/mixed"
+    os.makedirs(folder)
+    header = ",".join(CANONICAL)
+    gz_lines = [header] + [f"G{i},O{i},Settled,2019-01-02 03:04:05,EUR,{i}.00,0.10,{i - 1}.90"
+                           for i in range(1, 400)]
+    with gzip.open(f"{folder}/weekly.csv.gz", "wt", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(gz_lines) + "\n")
+    cr_lines = [header, "C1,O1,Settled,2019-01-02 03:04:05,EUR,1.00,0.10,0.90", "",
+                "C2,O2,Settled,2019-01-02 03:04:05,EUR,2.00,0.10,1.90"]
+    with open(f"{folder}/old.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r".join(cr_lines) + "\r")
+    got = sorted(tuple(r) for r in report_lines_from_files(spark, folder).collect())
+    expected = sorted([("weekly.csv.gz", n, line) for n, line in enumerate(gz_lines, start=1)]
+                      + [("old.csv", n, line) for n, line in enumerate(cr_lines, start=1)])
+    assert got == expected
