@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import gap_packing, pieces, secret_ownership, token_files
+from ledgerlens.llm import frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership, token_files
 from ledgerlens.session import new_run_dir
 
 
@@ -25,6 +25,18 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 13 words or more that an earlier document has."""
+    kept = repeated_passages.drop_repeated_passages(_documents(spark, sf_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def frequent_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove lines that at least 10 documents share."""
+    kept = frequent_lines.drop_frequent_lines(_documents(spark, sf_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text into SentencePiece ids and decode them again.
 
