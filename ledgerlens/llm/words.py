@@ -42,23 +42,34 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
         return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(size, x))]) for x in (_STEP, _BACK))
 
 
-def word_hashes(texts: pa.StringArray | pa.ChunkedArray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.StringArray | pa.ChunkedArray, fold_case: bool = False,
+                block_bytes: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text where its words begin (with the end as last entry).
 
-    Null and empty texts have no words.  ``fold_case`` takes A-Z as a-z.
+    Null and empty texts have no words.  ``fold_case`` takes A-Z as a-z.  Texts
+    are read about ``block_bytes`` at a time, which bounds the memory used.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-        texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    texts = texts.cast(pa.large_string()).fill_null("")
-    n = len(texts)
-    if not n or not texts.buffers()[2]:
-        return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + n + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]: ends[-1]]
-    ends = ends - ends[0]
+    found, first = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        part = part.cast(pa.large_string()).fill_null("")
+        if not len(part) or not part.buffers()[2]:
+            first.append(np.full(len(part), first[-1][-1]))
+            continue
+        ends = np.frombuffer(part.buffers()[1], np.int64)[part.offset: part.offset + len(part) + 1]
+        data = np.frombuffer(part.buffers()[2], np.uint8)
+        at = 0
+        while at < len(part):
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + block_bytes, side="right")) - 1)
+            words, begins = _hash_block(data[ends[at]: ends[stop]], ends[at: stop + 1] - ends[at], fold_case)
+            found.append(words)
+            first.append(begins[1:] + first[-1][-1])
+            at = stop
+    return np.concatenate(found), np.concatenate(first)
+
+
+def _hash_block(data: np.ndarray, ends: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(n + 1, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
     inside = ~_IS_SPACE[data]
     begins, stops = inside.copy(), inside.copy()
     border = np.zeros(len(data) + 1, bool)  # a new text begins here

@@ -103,3 +103,9 @@ def test_word_hashes_split_at_ascii_white_space_and_text_ends():
     assert first.tolist() == [0, 2, 4, 4, 4, 4, 5, 6]
     assert words[1] == words[3] and len(set(words.tolist())) == 5
     assert word_hashes(pa.array(["ab AB É é"]), fold_case=True)[0][0] == word_hashes(pa.array(["AB"]), fold_case=True)[0][0]
+
+
+def test_word_hashes_do_not_depend_on_the_block_size():
+    made = pa.chunked_array([[t for t in texts(80).values()], ["a b", None], []], pa.string())
+    (words, first), (same, begins) = word_hashes(made), word_hashes(made, block_bytes=5)
+    assert (words == same).all() and (first == begins).all() and len(first) == len(made) + 1
