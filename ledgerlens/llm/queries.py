@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership, token_files
+from ledgerlens.llm import (frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership, shingle_tiles,
+                            token_files, vector_tiles)
 from ledgerlens.session import new_run_dir
 
 
@@ -64,3 +65,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     docs = _documents(spark, sf_dir)
     return gap_packing.pack_pieces(gap_packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json")), docs.count())
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of at least 0.9."""
+    return vector_tiles.link_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents whose sets of 3-word shingles have a Jaccard likeness of at least 0.9."""
+    return shingle_tiles.shingle_groups(_documents(spark, sf_dir), length=3, alike=(90, 100))
