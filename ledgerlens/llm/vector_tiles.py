@@ -1,15 +1,18 @@
 """Linking near-duplicate embeddings by cosine.
 
-Vectors are turned so that their first dimensions hold most of what tells them
-apart (principal components).  Vectors that are alike lie close in the first
-three of them, so each is compared only within its own cell of a coarse grid and
-with the cells around it.  A tile of a cell adds up products over the leading
-dimensions first.  What the other dimensions can still add is at most the
-product of the two vectors' remaining lengths; once that can't reach the
-threshold any more, a pair is given up.
-
-Equal vectors are compared once, and a cell with many vectors is split into
-tiles.  A tile returns counts and a few links, never its pairs.
+Vectors are turned so that their first dimensions hold most of their length
+(principal components).  They are compared in tiles of a few thousand by a few
+thousand.  A tile adds up products over the leading dimensions first.  What the
+other dimensions can still add is at most the product of the two vectors'
+remaining lengths; a pair that can't reach the threshold any more is given up.
+
+Vectors that are alike lie close in every dimension.  Where vectors spread
+further than that in the first dimensions, a grid over these leaves only
+neighbouring cells to compare; where they don't, all tiles are compared, and the
+work grows with the square of the number of different vectors.
+
+Equal vectors are compared once.  A tile returns counts and a few links, never
+its pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.links import components, in_tiles, local_components
 from ledgerlens.session import materialize
 
-#: Dimensions that are added up before pairs are given up, and again after that.
-STEP = 16
+#: A share of the squared length; so much is added up before pairs are given up.
+LEADING = 0.5
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
@@ -49,8 +52,8 @@ def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield part, unit(_matrix(part["embedding"]))
 
 
-def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """For each number of dimensions the orthogonal axes of all unit vectors, from the longest to the shortest."""
+def principal_axes(vectors: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each number of dimensions the orthogonal axes of all unit vectors, and the share of squared length along each."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _by_size(batches):
@@ -61,12 +64,12 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     found: dict[int, np.ndarray] = {}
     for r in sums.collect():  # n * n numbers for each n, whatever the number of vectors
         found.setdefault(r["n"], np.zeros((r["n"], r["n"])))[divmod(r["place"], r["n"])] = r["total"]
-    return {n: np.linalg.eigh(m)[1][:, ::-1].copy() for n, m in found.items()}
+    turned = {n: np.linalg.eigh(m) for n, m in found.items()}
+    return {n: (axes[:, ::-1].copy(), lengths[::-1] / lengths.sum()) for n, (lengths, axes) in turned.items()}
 
 
-def grid_cells(turned: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def grid_cells(lead: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """(rows, cells, home): each row's own cell, then the lower cells around it that lie within ``reach``."""
-    lead = turned[:, :3]
     own = np.floor(lead / reach).astype(np.int64)
     number = lambda cells: (cells + 4096) @ (8192 ** np.arange(lead.shape[1]))
     home = number(own)
@@ -80,26 +83,19 @@ def grid_cells(turned: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, n
             yield rows, cells[rows], False
 
 
-def alike_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def alike_pairs(a: np.ndarray, b: np.ndarray, leading: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the pairs from turned unit vectors ``a`` and ``b`` with a product of ``least``, and the products."""
-    rest_a, rest_b = (np.sqrt(np.maximum(0, np.cumsum((x * x)[:, ::-1], 1)[:, ::-1])) for x in (a, b))
-    size, done = a.shape[1], STEP
-    total = a[:, :done] @ b[:, :done].T
-    while done < size:
-        open_ = total + rest_a[:, done, None] * rest_b[:, done] >= least
-        left = np.count_nonzero(open_)
-        if left * 20 < total.size:  # few: go on with these pairs alone
-            i, j = np.nonzero(open_)
-            found = total[i, j] + np.einsum("ij,ij->i", a[i, done:], b[j, done:])
-            keep = found >= least
-            return i[keep], j[keep], found[keep]
-        total += a[:, done: done + STEP] @ b[:, done: done + STEP].T
-        done += STEP
-    i, j = np.nonzero(total >= least)
-    return i, j, total[i, j]
-
-
-def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 2048) -> DataFrame:
+    rest_a, rest_b = (np.sqrt((x[:, leading:] ** 2).sum(1)) for x in (a, b))
+    total = a[:, :leading] @ b[:, :leading].T
+    i, j = np.nonzero(total >= (least - rest_a * rest_b.max(initial=0))[:, None])
+    open_ = total[i, j] + rest_a[i] * rest_b[j] >= least
+    i, j = i[open_], j[open_]
+    found = total[i, j] + np.einsum("ij,ij->i", a[i, leading:], b[j, leading:])
+    keep = found >= least
+    return i[keep], j[keep], found[keep]
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 8192) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
     Two rows are linked when the cosine of their ``embedding`` is at least
@@ -110,16 +106,19 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 20
     never linked.  Rows with one ``vec_id``, or none, are each compared and
     returned.  Other columns are not read.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    kind = rows.schema["embedding"].dataType.simpleString()
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     equal = materialize(rows.where(sound & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("same"), F.count("*").alias("copies"))
                         .withColumn("one", F.monotonically_increasing_id()))
     axes = principal_axes(equal)
     reach = math.sqrt(2 - 2 * threshold) + 1e-9  # unit vectors that are alike are no further apart
+    wide = {n: min(3, int((shares > reach * reach).sum())) for n, (_, shares) in axes.items()}
+    leading = {n: 1 + int(np.searchsorted(np.cumsum(shares), LEADING)) for n, (_, shares) in axes.items()}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, units in _by_size(batches):
-            for own, cells, home in grid_cells(units @ axes[units.shape[1]], reach):
+            for own, cells, home in grid_cells(units @ axes[units.shape[1]][0][:, :wide[units.shape[1]]], reach):
                 part = batch.take(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(own), units.shape[1])), pa.array(cells), pa.array(np.full(len(own), home)),
@@ -129,12 +128,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 20
         part, low, high = tile["part"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
         ones, copies, home = tile["one"].to_numpy(), tile["copies"].to_numpy(), tile["home"].to_numpy()
         raw = unit(_matrix(tile["embedding"].combine_chunks()))
-        turned = raw @ axes[raw.shape[1]]
+        turned, lead = raw @ axes[raw.shape[1]][0], leading[raw.shape[1]]
         a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        links, ends = np.zeros(len(ones), np.int64), []
+        turned_b, links, ends = turned[b], np.zeros(len(ones), np.int64), []
         for at in range(0, len(a), 256):
             rows = a[at: at + 256]
-            i, j, cosine = alike_pairs(turned[rows], turned[b], threshold - 1e-9)
+            i, j, cosine = alike_pairs(turned[rows], turned_b, lead, threshold - 1e-9)
             i, j = rows[i], b[j]
             close = cosine < threshold + 1e-9  # turning may have moved it across the threshold
             cosine[close] = np.einsum("ij,ij->i", raw[i[close]], raw[j[close]])
@@ -147,7 +146,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 20
         return pa.table({"a": ones[found], "b": ones[label[found]], "links": links[found]})
 
     dealt = equal.select("one", "copies", "embedding").mapInArrow(
-        deal, "size long, cell long, home boolean, one long, copies long, embedding array<double>")
+        deal, f"size long, cell long, home boolean, one long, copies long, embedding {kind}")
     linked = materialize(in_tiles(dealt, ["size", "cell"], "one", tile_rows).groupBy("size", "cell", "low", "high")
                          .applyInArrow(compare, "a long, b long, links long"))
     counts = linked.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "one")

@@ -83,10 +83,11 @@ def test_equal_missing_and_repeated_ids(spark):
     assert shingle_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.mark.parametrize("tile_rows", [7, 2048])
-def test_vectors_equal_comparing_all_pairs(spark, tile_rows):
+@pytest.mark.parametrize("tile_rows, spread", [(7, 0), (8192, 0), (50, 4)])
+def test_vectors_equal_comparing_all_pairs(spark, tile_rows, spread):
     rng = np.random.default_rng(3)
     bases = rng.normal(size=(12, 40))
+    bases[:, :2] += spread * np.sqrt(40) / 4 * rng.choice([-1, 0, 1], (12, 2))  # wide enough for a grid
     made = [list(map(float, bases[i % 12] + rng.normal(size=40) * rng.choice([.1, .3, .5, 2]))) for i in range(260)]
     made += [made[3]] * 9 + [[2 * x for x in made[5]], [-x for x in made[5]], None, [], [0.0] * 40, [1.0, None] * 20, [float("nan")] * 40, [float("inf")] * 40]
     made += [[3e200, 4e200], [3.0, 4.0], [4.0, 3.0], [1.0] * 19 + [0.0] * 21, [1.0] * 10 + [0.0] * 30]
