@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership, shingle_tiles,
-                            token_files, vector_tiles)
+                            spot_signatures, token_files, vector_tiles)
 from ledgerlens.session import new_run_dir
 
 
@@ -32,6 +32,17 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint all documents and an edited copy of each, and compare them."""
+    found = spot_signatures.compare_with_edits(_documents(spark, sf_dir))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
+        spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
 def frequent_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove lines that at least 10 documents share."""
     kept = frequent_lines.drop_frequent_lines(_documents(spark, sf_dir).select("doc_id", "text"))
