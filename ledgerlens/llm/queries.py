@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership, shingle_tiles,
-                            spot_signatures, token_files, vector_tiles)
+from ledgerlens.llm import (compression_toxicity, frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership,
+                            shingle_tiles, spot_signatures, token_files, vector_tiles)
 from ledgerlens.session import new_run_dir
 
 
@@ -86,3 +86,13 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose sets of 3-word shingles have a Jaccard likeness of at least 0.9."""
     return shingle_tiles.shingle_groups(_documents(spark, sf_dir), length=3, alike=(90, 100))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a model that has seen the labels of four fifths of them."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = compression_toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
+    scored = compression_toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -71,8 +71,8 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """One row for each row of ``docs``: ``doc_id`` and ``spans``.
 
     A span has ``kind`` (an index into ``KINDS``), ``start``, ``end`` (code
-    points, end exclusive), and the numbers of distinct ``owners`` and
-    ``repositories`` that hold its value anywhere in the corpus.  Rows without
+    points, end exclusive), a hash of the secret as ``value``, and the numbers of distinct ``owners`` and
+    ``repositories`` that hold it anywhere in the corpus.  Rows without
     an owner count as one further owner.  Null and empty texts have no spans;
     repeated rows each keep their own.  Other columns of ``docs`` are not read.
     """
@@ -89,9 +89,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
             .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     known = each.join(held, "value").where((F.col("kind") < 3) | (F.col("owners") == 1))
     spans = known.groupBy("row").agg(F.sort_array(F.collect_list(
-        F.struct("start", "kind", "end", "owners", "repositories"))).alias("spans"))
+        F.struct("start", "kind", "end", "owners", "repositories", "value"))).alias("spans"))
     return (scanned.select("row", "doc_id").join(spans, "row", "left")
-            .select("doc_id", F.coalesce("spans", F.array().cast("array<struct<start: int, kind: int, end: int, owners: long, repositories: long>>")).alias("spans")))
+            .select("doc_id", F.coalesce("spans", F.array().cast("array<struct<start: int, kind: int, end: int, owners: long, repositories: long, value: long>>")).alias("spans")))
 
 
 def spans_text(spans: Column) -> Column:
@@ -108,3 +108,34 @@ def digest_spans(found: DataFrame) -> DataFrame:
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(spans_text(known), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"),
                         live.alias("n_single_owner"))
+
+
+def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 10, mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with ``mask`` in place of each secret in ``text``.
+
+    Secrets that ``example_owners`` distinct owners or more have are examples
+    and stay.  Null texts, other columns and rows stay as they are.
+    """
+    found = find_secrets(docs, owner).select("doc_id", F.explode("spans").alias("span")).where(F.col("span.owners") < example_owners)
+    values = found.groupBy("doc_id").agg(F.collect_set("span.value").alias("hidden"))
+    row = F.struct(*docs.columns).alias("doc")
+
+    def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = pa.RecordBatch.from_struct_array(batch["doc"])
+            texts = [_masked(t, set(h), mask) if t and h else t for t, h in zip(own["text"].to_pylist(), batch["hidden"].to_pylist())]
+            yield own.set_column(own.schema.get_field_index("text"), "text", pa.array(texts, own.schema.field("text").type))
+
+    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row).join(values, "doc_id", "left")
+    return joined.select("doc", "hidden").mapInArrow(hide, docs.schema)
+
+
+def _masked(text: str, hidden: set[int], mask: str) -> str:
+    """``text`` with ``mask`` for each run of overlapping spans whose values are ``hidden``."""
+    out, at = [], 0
+    for _, start, end, value in candidate_spans(text):
+        if value in hidden:
+            if start >= at:
+                out += [text[at:start], mask]
+            at = max(at, end)
+    return "".join([*out, text[at:]])
