@@ -1,8 +1,8 @@
 """Linking documents whose sets of word shingles are alike (Jaccard).
 
-Two sets that differ in at most d shingles, each dealt into d + 1 parts by the
-shingles' hashes, have at least one part in common: d differences can't spoil
-them all.  So
+Two sets that differ in at most d shingles, each dealt into more than d parts by
+the shingles' hashes, have at least one part in common: d differences can't
+spoil them all.  So
 
 1. each set is dealt into as many parts as its band of sizes needs, and equal
    parts make their documents candidates for one another;
@@ -60,9 +60,26 @@ def bands_of(size: int, alike: tuple[int, int]) -> list[int]:
     return list(range(lower, own + 1))
 
 
-def parts_in(band: int, alike: tuple[int, int]) -> int:
-    """One part more than two sets of this band can differ in: (1 - t) / t of the smaller one."""
-    return int(BANDS[band + 1] - 1) * (alike[1] - alike[0]) // alike[0] + 1
+def most_apart(band: int, alike: tuple[int, int]) -> int:
+    """Shingles that two sets of this band can differ in: (1 - t) / t of the smaller one."""
+    return int(BANDS[band + 1] - 1) * (alike[1] - alike[0]) // alike[0]
+
+
+def part_keys(own: np.ndarray, band: int, alike: tuple[int, int]) -> np.ndarray:
+    """A key for each part of a set; sets with a part in common have a key in common.
+
+    Empty parts are alike in sets that aren't.  A set with more filled parts than
+    differences has a filled one in common with each partner, so only sets with
+    fewer give keys for empty parts; some parts more than needed make those rare.
+    """
+    apart = most_apart(band, alike)
+    parts = apart + apart // 4 + 2
+    place = (own % np.uint64(parts)).astype(np.int64)
+    sums = np.zeros(parts, np.uint64)
+    np.add.at(sums, place, mix(own))
+    keys = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
+    filled = np.bincount(place, minlength=parts) > 0
+    return keys[filled] if filled.sum() > apart else keys
 
 
 def _candidates(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shards: int) -> pa.Table:
@@ -80,11 +97,8 @@ def _candidates(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shar
             links.append((doc_id, first))
             continue
         for band in bands_of(len(own), alike):
-            parts = parts_in(band, alike)
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, (own % np.uint64(parts)).astype(np.int64), mix(own))
-            keys.append(mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32))))
-            owners.append(np.full(parts, doc_id))
+            keys.append(part_keys(own, band, alike))
+            owners.append(np.full(len(keys[-1]), doc_id))
     if not keys:
         return pa.Table.from_pylist([known, _pairs(np.array(links, np.int64))], NOTE)
     pairs, hashes, least = _star(np.concatenate(keys), np.concatenate(owners))

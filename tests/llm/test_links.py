@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.links import components
-from ledgerlens.llm.shingle_tiles import BANDS, bands_of, parts_in, shingle_groups
+from ledgerlens.llm.shingle_tiles import BANDS, bands_of, most_apart, part_keys, shingle_groups
 from ledgerlens.llm.vector_tiles import link_vectors
 
 
@@ -73,7 +73,17 @@ def test_two_sets_that_are_alike_always_share_a_part():
                 band = bands_of(small, alike)[-1]
                 assert BANDS[band] <= small < BANDS[band + 1] and band in bands_of(large, alike)
                 common = -(-alike[0] * (small + large) // (alike[0] + alike[1]))  # the least that is alike enough
-                assert small + large - 2 * common < parts_in(band, alike)
+                assert small + large - 2 * common <= most_apart(band, alike)
+
+
+def test_sets_at_the_limit_have_a_key_in_common():
+    rng = np.random.default_rng(6)
+    for alike in ((90, 100), (8, 10)):
+        for size in [*range(1, 60), 130, 500] * 4:
+            one = rng.integers(0, 2**64, size, np.uint64)
+            other = one[size * (alike[1] - alike[0]) // alike[1]:]  # as few as may be
+            bands = set(bands_of(len(one), alike)) & set(bands_of(len(other), alike))
+            assert any(np.isin(part_keys(one, b, alike), part_keys(other, b, alike)).any() for b in bands)
 
 
 def test_equal_missing_and_repeated_ids(spark):
