@@ -43,12 +43,27 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
+def pack_near(values: np.ndarray) -> bytes:
+    """64-bit integers as what they exceed the smallest by, each in as few bytes as the largest needs."""
+    base = int(values.min(initial=2**63 - 1))
+    above = values.view(np.uint64) - np.uint64(base % 2**64)
+    width = max(1, (int(above.max(initial=0)).bit_length() + 7) // 8)
+    return np.int64(base).tobytes() + bytes([width]) + above.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack_near(packed: bytes) -> np.ndarray:
+    width = packed[8]
+    above = np.zeros(((len(packed) - 9) // width, 8), np.uint8)
+    above[:, :width] = np.frombuffer(packed, np.uint8, offset=9).reshape(-1, width)
+    return (above.view("<u8").ravel() + np.frombuffer(packed, np.uint64, 1)).view(np.int64)
+
+
 def notes(chunk: int, shard: np.ndarray, hashes: np.ndarray, numbers: np.ndarray | None = None) -> pa.Table:
     """Packed rows of distinct ascending ``hashes``, one for each shard that gets any."""
     order = np.argsort(shard, kind="stable")
     borders = np.flatnonzero(np.diff(shard[order], prepend=-1))
     rows = [{"chunk": chunk, "shard": int(shard[own[0]]), "hashes": pack_sorted(hashes[own]),
-             "numbers": None if numbers is None else numbers[own].tobytes()}
+             "numbers": None if numbers is None else pack_near(numbers[own])}
             for own in np.split(order, borders[1:]) if len(own)]
     return pa.Table.from_pylist(rows, NOTE)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlens.llm.chunks import NOTE, ask_corpus, notes, unpack_sorted
+from ledgerlens.llm.chunks import NOTE, ask_corpus, notes, unpack_near, unpack_sorted
 from ledgerlens.llm.perfect_hash import PerfectHash
 
 _BLANK = b" \t\n\v\f\r"
@@ -76,13 +76,13 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
         keys = [k for k in count if k]
         hashes = np.fromiter(map(_hash, keys), np.uint64, len(keys))
         order = np.argsort(hashes)
-        documents = np.array([count[k] for k in keys], np.uint32)
+        documents = np.array([count[k] for k in keys], np.int64)
         return notes(chunk, (hashes[order] % np.uint64(shards)).astype(np.int64), hashes[order], documents[order])
 
     def answer(sent: pa.Table) -> pa.Table:
         rows = sent.to_pylist()
         hashes = [unpack_sorted(r["hashes"]) for r in rows]
-        lines = LineCounts(np.concatenate(hashes), np.concatenate([np.frombuffer(r["numbers"], np.uint32) for r in rows]))
+        lines = LineCounts(np.concatenate(hashes), np.concatenate([unpack_near(r["numbers"]) for r in rows]))
         replies = []
         for r, own in zip(rows, hashes):
             frequent = own[lines.look_up(own) >= min_docs]

@@ -14,8 +14,8 @@ spoil them all.  So
 
 Nothing is sampled or capped: every pair that is alike enough is connected.
 Documents with equal sets are compared once, and a hot part is merged within
-each batch of documents before the batches meet.  Shingles are compared by
-64-bit hashes.
+each batch of documents before the batches meet.  Shingles are counted by 64-bit
+hashes; tiles intersect the upper 48 bits, which halves what is shuffled.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.chunks import NOTE, NOTE_SQL, notes, unpack_sorted
+from ledgerlens.llm.chunks import NOTE, NOTE_SQL, notes, pack_sorted, unpack_near, unpack_sorted
 from ledgerlens.llm.links import components, in_tiles, local_components
 from ledgerlens.llm.words import mix, run_hashes, word_hashes
 from ledgerlens.session import materialize
 
 #: Bands of set sizes: each begins at half as much again as the one before.
 BANDS = np.unique(np.floor(1.5 ** np.arange(90)))
-_LINKS, _SETS = -1, -2  # in place of a shard: pairs of documents, and what is known of each set
+_LINKS = -1  # in place of a chunk: the numbers are pairs of documents
 
 
 def shingle_sets(texts: pa.StringArray | pa.ChunkedArray, length: int) -> list[np.ndarray]:
@@ -82,15 +82,16 @@ def part_keys(own: np.ndarray, band: int, alike: tuple[int, int]) -> np.ndarray:
     return keys[filled] if filled.sum() > apart else keys
 
 
+def _sums(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """128 bits that are equal for equal sets."""
+    return [(int(s.view(np.int64).sum()), int(mix(s).view(np.int64).sum())) for s in sets]
+
+
 def _candidates(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shards: int) -> pa.Table:
-    doc_ids = batch["doc_id"].to_pylist()
+    """Links within the batch, and for each part its smallest document, on the way to the part's shard."""
     sets = shingle_sets(batch["text"], length)
-    total = [(int(s.sum()), int(mix(s).sum())) for s in sets]
-    known = {"chunk": 0, "shard": _SETS, "hashes": b"", "numbers": np.array(
-        [(d, len(s), a, b) for d, s, (a, b) in zip(doc_ids, sets, total) if d is not None],
-        np.dtype("i8,i8,u8,u8")).tobytes()}
     keys, owners, links, seen = [], [], [], {}
-    for doc_id, own, same in zip(doc_ids, sets, total):
+    for doc_id, own, same in zip(batch["doc_id"].to_pylist(), sets, _sums(sets)):
         if doc_id is None or not len(own):
             continue
         if (first := seen.setdefault(same, doc_id)) != doc_id:
@@ -100,9 +101,10 @@ def _candidates(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shar
             keys.append(part_keys(own, band, alike))
             owners.append(np.full(len(keys[-1]), doc_id))
     if not keys:
-        return pa.Table.from_pylist([known, _pairs(np.array(links, np.int64))], NOTE)
+        return NOTE.empty_table()
     pairs, hashes, least = _star(np.concatenate(keys), np.concatenate(owners))
-    return pa.concat_tables([pa.Table.from_pylist([known, _pairs(np.array(links, np.int64)), _pairs(pairs)], NOTE),
+    pairs = np.concatenate([pairs, np.array(links, np.int64).reshape(-1, 2)])
+    return pa.concat_tables([pa.Table.from_pylist([_pairs(pairs, int(hashes[0] % np.uint64(shards)))], NOTE),
                              notes(0, (hashes % np.uint64(shards)).astype(np.int64), hashes, least)])
 
 
@@ -116,25 +118,19 @@ def _star(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return np.unique(pairs, axis=0), keys[borders], owners[borders]
 
 
-def _pairs(pairs: np.ndarray) -> dict:
-    return {"chunk": 0, "shard": _LINKS, "hashes": b"", "numbers": pairs.astype(np.int64).tobytes()}
+def _pairs(pairs: np.ndarray, shard: int) -> dict:
+    return {"chunk": _LINKS, "shard": shard, "hashes": b"", "numbers": pairs.astype(np.int64).tobytes()}
 
 
 def _meet(sent: pa.Table) -> pa.Table:
-    """Link the batches' documents that have a part in common."""
-    keys = np.concatenate([unpack_sorted(x.as_py()) for x in sent["hashes"]])
-    owners = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in sent["numbers"]])
-    return pa.Table.from_pylist([_pairs(_star(keys, owners)[0])], NOTE)
-
-
-def _rows(packed: DataFrame, kind: str, names: list[str], schema: str) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for numbers in batch["numbers"]:
-                rows = np.frombuffer(numbers.as_py(), np.int64).reshape(-1, len(names))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T.copy()], names)
-
-    return packed.select("numbers").mapInArrow(unpack, schema)
+    """All links of a shard: those within the batches, and between batches that have a part in common."""
+    rows = sent.to_pylist()
+    within = [np.frombuffer(r["numbers"], np.int64).reshape(-1, 2) for r in rows if r["chunk"] == _LINKS]
+    parts = [r for r in rows if r["chunk"] != _LINKS]
+    if parts:
+        within.append(_star(np.concatenate([unpack_sorted(r["hashes"]) for r in parts]),
+                            np.concatenate([unpack_near(r["numbers"]) for r in parts]))[0])
+    return pa.table(dict(zip("ab", np.concatenate(within).T.copy())))
 
 
 def linked_in_tile(sets: list[np.ndarray], alike: tuple[int, int]) -> np.ndarray:
@@ -177,13 +173,17 @@ def shingle_groups(docs: DataFrame, length: int = 5, alike: tuple[int, int] = (8
             for at in range(0, len(batch), 2048):
                 yield from _candidates(batch.slice(at, 2048), length, alike, shards).to_batches()
 
-    packed = materialize(texts.mapInArrow(candidates, NOTE_SQL))
-    known = _rows(packed.where(F.col("shard") == _SETS), "sets", ["doc_id", "n_shingles", "x", "y"], "doc_id long, n_shingles long, x long, y long")
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch["text"], length)
+            x, y = zip(*_sums(sets)) if sets else ((), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, pa.int64()) for c in (map(len, sets), x, y))], ["doc_id", "n_shingles", "x", "y"])
+
+    known = materialize(texts.mapInArrow(sizes, "doc_id long, n_shingles long, x long, y long").where("doc_id is not null"))
     first = known.groupBy("n_shingles", "x", "y").agg(F.min("doc_id").alias("same"), F.count("*").alias("copies"))
     sets = materialize(known.join(first, ["n_shingles", "x", "y"])
                        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).otherwise(F.col("doc_id")).alias("same")))
-    met = packed.where(F.col("shard") >= 0).groupBy("shard").applyInArrow(_meet, NOTE_SQL)
-    clusters = components(_rows(packed.where(F.col("shard") == _LINKS).unionAll(met), "links", ["a", "b"], "a long, b long"))
+    clusters = components(texts.mapInArrow(candidates, NOTE_SQL).groupBy("shard").applyInArrow(_meet, "a long, b long"))
     members = clusters.join(sets.where("doc_id = same").select("doc_id", "n_shingles").distinct(), F.col("id") == F.col("doc_id"))
     several = members.groupBy("component").count().where("count > 1").select("component")
     members = members.join(several, "component").select("doc_id", "component")
@@ -192,14 +192,14 @@ def shingle_groups(docs: DataFrame, length: int = 5, alike: tuple[int, int] = (8
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                rows = [(c, b, d, s.tobytes()) for c, d, s in zip(part["component"].to_pylist(), part["doc_id"].to_pylist(), shingle_sets(part["text"], length))
+                rows = [(c, b, d, pack_sorted(s >> np.uint64(16))) for c, d, s in zip(part["component"].to_pylist(), part["doc_id"].to_pylist(), shingle_sets(part["text"], length))
                         if len(s) for b in bands_of(len(s), alike)]
                 yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["cluster", "band", "doc_id", "shingles"]),
                                                  pa.schema([("cluster", pa.int64()), ("band", pa.int32()), ("doc_id", pa.int64()), ("shingles", pa.binary())]))
 
     def compare(tile: pa.Table) -> pa.Table:
         doc_ids = tile["doc_id"].to_numpy()
-        label = linked_in_tile([np.frombuffer(x.as_py(), np.uint64) for x in tile["shingles"]], alike)
+        label = linked_in_tile([unpack_sorted(x.as_py()) << np.uint64(16) for x in tile["shingles"]], alike)
         return pa.table({"a": doc_ids, "b": doc_ids[label]})
 
     banded = texts.join(members, "doc_id").mapInArrow(in_bands, "cluster long, band int, doc_id long, shingles binary")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.chunks import pack_sorted, unpack_sorted
+from ledgerlens.llm.chunks import pack_near, pack_sorted, unpack_near, unpack_sorted
 from ledgerlens.llm.frequent_lines import drop_frequent_lines
 from ledgerlens.llm.perfect_hash import PerfectHash
 from ledgerlens.llm.repeated_passages import drop_repeated_passages
@@ -109,3 +109,8 @@ def test_word_hashes_do_not_depend_on_the_block_size():
     made = pa.chunked_array([[t for t in texts(80).values()], ["a b", None], []], pa.string())
     (words, first), (same, begins) = word_hashes(made), word_hashes(made, block_bytes=5)
     assert (words == same).all() and (first == begins).all() and len(first) == len(made) + 1
+
+
+@pytest.mark.parametrize("values", [[], [-3], [7, 5, 5, 300], [-2**63, 2**63 - 1, 0]])
+def test_close_numbers_round_trip(values):
+    assert unpack_near(pack_near(np.array(values, np.int64))).tolist() == values
