@@ -136,10 +136,12 @@ def _meet(sent: pa.Table) -> pa.Table:
 def linked_in_tile(sets: list[np.ndarray], alike: tuple[int, int]) -> np.ndarray:
     """For each set the first one that links lead to, comparing only sets not connected yet."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
-    bits = np.zeros((n, 1024), bool)
+    width = int(np.clip(2 * sizes.max(), 1024, 32768)).bit_length()  # twice the bits of the largest set or more, else all are set
+    maps = np.zeros((n, (1 << width) // 64), np.uint64)
     for i, s in enumerate(sets):
-        bits[i, (s >> np.uint64(54)).astype(np.int64)] = True
-    maps = np.packbits(bits, axis=1).view(np.uint64)
+        bits = np.zeros(1 << width, bool)
+        bits[(s >> np.uint64(64 - width)).astype(np.int64)] = True
+        maps[i] = np.packbits(bits).view(np.uint64)
     label = np.arange(n)
     for i in range(n - 1):
         rest = slice(i + 1, n)
