@@ -94,16 +94,16 @@ def compare_with_edits(docs: DataFrame, replaced: int = 4) -> DataFrame:
     least text is the next one to the document before.  A row without ``doc_id``
     has no next document: its copy is only cut.  Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("found", signatures(F.col("text")))
     part = lambda text: F.floor(F.char_length(text) / replaced).cast("int")
     order = following(texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(part(F.col("text"))).alias("part")))
     order = order.select(F.col("doc_id").alias("before"), "part", F.col("next_id").alias("doc_id"))
     begun = (texts.join(order, "doc_id")
-             .select(F.col("before").alias("doc_id"), F.struct(F.substring("text", F.lit(1), F.col("part")).alias("start"), signatures(F.col("text")).alias("found")).alias("next"))
+             .select(F.col("before").alias("doc_id"), F.struct(F.substring("text", F.lit(1), F.col("part")).alias("start"), "found").alias("next"))
              .groupBy("doc_id").agg(F.min("next").alias("next")))
     size = F.char_length("text")
     return (texts.join(begun, "doc_id", "left")
-            .select("doc_id", size.cast("long").alias("n_chars"), signatures(F.col("text")).alias("signatures"),
+            .select("doc_id", size.cast("long").alias("n_chars"), F.col("found").alias("signatures"),
                     F.concat(F.substring("text", F.lit(1), size - part(F.col("text"))),
                              F.coalesce(F.substring("next.start", F.lit(1), part(F.col("text"))), F.lit(""))).alias("edited_text"),
                     F.coalesce("next.found", F.array().cast("array<int>")).alias("next_signatures"))
