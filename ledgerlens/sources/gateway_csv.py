@@ -36,14 +36,15 @@ STAGED_COLUMNS = ("psp_reference", "order_ref", "record_type", "booking_time", "
                   "gross", "fee", "net", "source_file", "line_no")
 
 # One RFC 4180 field: quoted (quotes doubled inside) or unquoted without quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE_OK = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive quantifiers never step back, so fields of any length are safe.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_LINE_OK = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Each field preceded by a comma; lines get a leading comma so that every match
 # consumes a separator (an empty match at the start would make the scan skip
 # the next character).
-_FIELD_CAPTURE = r',("(?:[^"]|"")*"|[^,"]*)'
-_AMOUNT = r"^-?[0-9]+\.[0-9]{2}$"
-_BOOKING = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_FIELD_CAPTURE = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+_AMOUNT = r"\A-?[0-9]+\.[0-9]{2}\z"
+_BOOKING = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 @dataclass
@@ -138,7 +139,9 @@ def parse_report_lines(lines: DataFrame) -> ParsedExports:
                     F.lit("missing_psp_reference"))
               .when(~amounts_ok, F.lit("bad_amount"))
               .when(~F.coalesce(F.col("booking_time").rlike(_BOOKING), F.lit(False))
-                    | booking.isNull(), F.lit("bad_booking_date")))
+                    | booking.isNull(), F.lit("bad_booking_date"))
+              .when(F.col("gross").try_cast("decimal(18,2)").isNull() | F.col("fee").try_cast("decimal(18,2)").isNull()
+                    | F.col("net").try_cast("decimal(18,2)").isNull(), F.lit("amount_out_of_range")))
     # The parsed fields and the verdict travel as one struct through a
     # one-element ``inline``.  A filter on a generated column cannot be pushed
     # below the generator, so the split and the checks run once per line
@@ -153,9 +156,9 @@ def parse_report_lines(lines: DataFrame) -> ParsedExports:
         "booking_time": F.to_timestamp_ntz(F.col("booking_time"),
                                            F.lit("yyyy-MM-dd HH:mm:ss")),
         "currency": F.when(F.col("currency") != "", F.col("currency")),
-        "gross": F.col("gross").cast("decimal(18,2)"),
-        "fee": F.col("fee").cast("decimal(18,2)"),
-        "net": F.col("net").cast("decimal(18,2)"),
+        "gross": F.col("gross").try_cast("decimal(18,2)"),
+        "fee": F.col("fee").try_cast("decimal(18,2)"),
+        "net": F.col("net").try_cast("decimal(18,2)"),
     }
     # Typed values only for valid lines (a rejected line's fields may not
     # cast); the raw line and the reason only for rejected ones.
