@@ -64,25 +64,36 @@ def likeness(a: Column, b: Column, least: float = 0.1) -> Column:
             .otherwise(F.when(score >= least, score).otherwise(0.0)))
 
 
-def following(ids: DataFrame, bucket_rows: int = 4096) -> DataFrame:
-    """``ids`` (distinct ``doc_id``) with the next greater ``doc_id`` as ``next_id``; the last is followed by the first.
+def beside_next(texts: DataFrame, bucket_rows: int = 1024) -> DataFrame:
+    """``texts`` (``doc_id``, ``text``) with their signatures ``found``, and both of the next document as ``next``.
 
-    Ids are ordered within buckets of neighbouring ids; only one row per bucket
-    takes part in the order of the whole.
+    The next document has the next greater ``doc_id``; the last is followed by the first.
+
+    Buckets hold neighbouring ids, so nearly every document has the next one in
+    its own bucket.  The first document of a bucket also goes to the bucket
+    before, as a guest.  So texts are shuffled once.
     """
+    known, ids = texts.where("doc_id is not null"), texts.select("doc_id").where("doc_id is not null")
     size = ids.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    if not size.n:
-        return ids.withColumn("next_id", F.col("doc_id"))
-    width = -(-(size.high - size.low + 1) // max(1, size.n // bucket_rows))
-    rows = ids.withColumn("bucket", F.expr(f"(cast(doc_id as decimal(20)) - {size.low}) div {width}"))
-    first = rows.groupBy("bucket").agg(F.min("doc_id").alias("first"))
-    after = first.select("bucket", F.lead("first", 1, size.low).over(Window.orderBy("bucket")).alias("after"))
-    within = F.lead("doc_id").over(Window.partitionBy("bucket").orderBy("doc_id"))
-    return (rows.withColumn("within", within).join(after, "bucket")
-            .withColumn("next_id", F.coalesce("within", "after")).drop("bucket", "within", "after"))
-
-
-def compare_with_edits(docs: DataFrame, replaced: int = 4) -> DataFrame:
+    width = (int(size.high or 0) - int(size.low or 0) + 1) // max(1, size.n // bucket_rows) + 1
+    bucket = F.expr(f"(cast(doc_id as decimal(20)) - {size.low or 0}) div {width}")
+    last = (int(size.high or 0) - int(size.low or 0)) // width
+    guests = (ids.groupBy(bucket.alias("own")).agg(F.min("doc_id").alias("doc_id"))
+              .select("doc_id", F.lag("own", 1, last).over(Window.orderBy("own")).alias("bucket")))
+    placed = known.select("doc_id", "text", bucket.alias("bucket"), F.lit(0).alias("guest")).unionAll(
+        known.join(guests, "doc_id").select("doc_id", "text", "bucket", F.lit(1)))
+    # From the greatest id down, the row before is the next document's, or one with the same id.
+    down = Window.partitionBy("bucket").orderBy(F.desc("guest"), F.desc("doc_id"), F.desc("text"))
+    before = F.lag(F.struct("guest", "doc_id", "text", "found")).over(down)
+    other = (F.col("before.guest") != F.col("guest")) | (F.col("before.doc_id") != F.col("doc_id"))
+    paired = (placed.withColumn("found", signatures(F.col("text"))).withColumn("before", before)
+              .withColumn("next", F.last(F.when(other, F.col("before")), ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, 0)))
+              .where("guest = 0").select("doc_id", "text", "found", F.struct("next.text", "next.found").alias("next")))
+    alone = texts.where("doc_id is null").withColumn("found", signatures(F.col("text")))
+    return paired.unionByName(alone.withColumn("next", F.lit(None).cast(paired.schema["next"].dataType)))
+
+
+def compare_with_edits(docs: DataFrame, replaced: int = 4, bucket_rows: int = 1024) -> DataFrame:
     """Fingerprint each text and an edited copy, whose last part comes from the next document.
 
     The last ``1 / replaced`` of a text's code points give way to as many from
@@ -94,17 +105,12 @@ def compare_with_edits(docs: DataFrame, replaced: int = 4) -> DataFrame:
     least text is the next one to the document before.  A row without ``doc_id``
     has no next document: its copy is only cut.  Other columns are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("found", signatures(F.col("text")))
-    part = lambda text: F.floor(F.char_length(text) / replaced).cast("int")
-    order = following(texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(part(F.col("text"))).alias("part")))
-    order = order.select(F.col("doc_id").alias("before"), "part", F.col("next_id").alias("doc_id"))
-    begun = (texts.join(order, "doc_id")
-             .select(F.col("before").alias("doc_id"), F.struct(F.substring("text", F.lit(1), F.col("part")).alias("start"), "found").alias("next"))
-             .groupBy("doc_id").agg(F.min("next").alias("next")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text")
-    return (texts.join(begun, "doc_id", "left")
+    part = F.floor(size / replaced).cast("int")
+    return (beside_next(texts, bucket_rows)
             .select("doc_id", size.cast("long").alias("n_chars"), F.col("found").alias("signatures"),
-                    F.concat(F.substring("text", F.lit(1), size - part(F.col("text"))),
-                             F.coalesce(F.substring("next.start", F.lit(1), part(F.col("text"))), F.lit(""))).alias("edited_text"),
+                    F.concat(F.substring("text", F.lit(1), size - part),
+                             F.coalesce(F.substring("next.text", F.lit(1), part), F.lit(""))).alias("edited_text"),
                     F.coalesce("next.found", F.array().cast("array<int>")).alias("next_signatures"))
             .withColumn("edited_signatures", signatures(F.col("edited_text"))))

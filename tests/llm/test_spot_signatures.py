@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.spot_signatures import compare_with_edits, fingerprint, following, likeness, signatures
+from ledgerlens.llm.spot_signatures import beside_next, compare_with_edits, fingerprint, likeness, signatures
 
 
 def found(spark, texts):
@@ -29,10 +29,11 @@ def test_likeness_is_jaccard_from_the_least_on(spark):
         assert r.x == (score if score >= .1 else 0)
 
 
-def test_following_ids_across_buckets(spark):
+def test_next_document_across_buckets(spark):
     ids = [-5, 0, 3, 4, 5, 6, 700, 701, 9000, 2**62]
     for rows in (1, 3, 100):
-        got = dict(map(tuple, following(spark.createDataFrame([(i,) for i in ids], "doc_id long"), rows).collect()))
+        docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
+        got = {r.doc_id: int(r.next.text) for r in beside_next(docs, rows).collect()}
         assert got == dict(zip(ids, ids[1:] + ids[:1]))
 
 
@@ -51,5 +52,6 @@ def test_edited_copies(spark):
 
 def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(1, "bbbb"), (1, "aaaa"), (2, "cccc"), (None, "dddd")], "doc_id long, text string")
-    got = sorted((r.doc_id or 0, r.edited_text) for r in compare_with_edits(docs).collect())
-    assert got == [(0, "ddd"), (1, "aaac"), (1, "bbbc"), (2, "ccca")]
+    for rows in (1, 100):
+        got = sorted((r.doc_id or 0, r.edited_text) for r in compare_with_edits(docs, bucket_rows=rows).collect())
+        assert got == [(0, "ddd"), (1, "aaac"), (1, "bbbc"), (2, "ccca")]
