@@ -25,6 +25,9 @@ le la les de du et un une en est que qui dans pour pas sur au avec ce il elle
 el los las y es por con para una del se lo su al más como pero
 """.split()
 
+#: Rows of two ids each, 16 MB in all, that every executor may hold.
+SMALL_ROWS = 1_000_000
+
 _MARK = "\x01"  # stands for a run of common words in front of a content word
 
 
@@ -80,6 +83,8 @@ def beside_next(texts: DataFrame, bucket_rows: int = 1024) -> DataFrame:
     last = (int(size.high or 0) - int(size.low or 0)) // width
     guests = (ids.groupBy(bucket.alias("own")).agg(F.min("doc_id").alias("doc_id"))
               .select("doc_id", F.lag("own", 1, last).over(Window.orderBy("own")).alias("bucket")))
+    if size.n // bucket_rows < SMALL_ROWS:  # there are no more buckets than that, so texts need not move to meet them
+        guests = F.broadcast(guests)
     placed = known.select("doc_id", "text", bucket.alias("bucket"), F.lit(0).alias("guest")).unionAll(
         known.join(guests, "doc_id").select("doc_id", "text", "bucket", F.lit(1)))
     # From the greatest id down, the row before is the next document's, or one with the same id.
