@@ -515,16 +515,17 @@ def restatement(as_of_snapshot: DataFrame, current_snapshot: DataFrame) -> DataF
                     to_decimal38(c - a).alias("restated"))
 
 
-def revenue_forecast(trend: DataFrame, history_months: int = 12) -> DataFrame:
+def revenue_forecast(trend: DataFrame, history_months: int | None = None) -> DataFrame:
     """Next-half USD revenue per country from a least-squares linear trend.
 
-    The history is the ``history_months`` calendar months ending with the
-    latest month of the trend (months without sales count as 0).  The
+    The history ends with the latest month of the trend and has
+    ``history_months`` calendar months, by default all from the first (months without sales count as 0).  The
     forecast covers the calendar half-year after the one holding that month.
     Fitting uses five sums per country, so it is a single aggregate.
     """
     last_month = trend.agg(F.max("month")).scalar()
-    first_hist = F.add_months(last_month, 1 - history_months)
+    first_hist = (F.add_months(last_month, 1 - history_months) if history_months
+                  else trend.agg(F.min("month")).scalar())
     months = F.explode(F.sequence(first_hist, last_month, F.expr("INTERVAL 1 MONTH")))
     countries = trend.select("country").distinct()
     grid = countries.select("country", months.alias("month"))
@@ -536,7 +537,7 @@ def revenue_forecast(trend: DataFrame, history_months: int = 12) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("x").alias("sx"),
         F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.when(F.col("x") >= history_months - 6, F.col("y"))).alias("last_half_usd"))
+        F.sum(F.when(F.col("month") > F.add_months(last_month, -6), F.col("y"))).alias("last_half_usd"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
                    ).otherwise(F.lit(0.0))

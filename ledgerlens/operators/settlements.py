@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.gateway import latest_per_reference
@@ -18,16 +18,20 @@ def merge_upsert(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 
     Among new rows of one reference the greatest file name, then line
     number, wins; a reference only in the stored table keeps its latest
-    stored copy.  It is one aggregate over the union of both inputs (a
-    ``max`` over a struct led by the priority keys), so merging the same
-    files again yields the same table.
+    stored copy.  ``stored`` may be the raw feed or the result of an earlier
+    merge, which has one row per reference and needs no file or batch columns.
+    One window over the union of both inputs picks the rows, so merging the
+    same files again yields the same table.
     """
+    def stored_order(name: str, dtype: str) -> Column:
+        return (F.col(name) if name in stored.columns else F.lit(None)).cast(dtype)
+
     vals = [c for c in MERGED_COLUMNS if c != "psp_reference"]
     # New rows rank above stored ones; new rows by file name then line
     # number, stored rows by batch number then source file.
     old = stored.select("psp_reference", *vals, F.lit(0).alias("_p"),
-                        F.col("batch_number").cast("long").alias("_k1"),
-                        F.col("source_file").alias("_k2"))
+                        stored_order("batch_number", "long").alias("_k1"),
+                        stored_order("source_file", "string").alias("_k2"))
     new = new_rows.select("psp_reference", *vals, F.lit(1).alias("_p"),
                           F.col("line_no").cast("long").alias("_k1"),
                           F.col("source_file").alias("_k2"))

@@ -66,9 +66,9 @@ def fx_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_snapshots(spark: SparkSession, t: Tables, path: str,
                     years: Sequence[int] = (BASE.year, CUR.year)) -> DataFrame:
     """Compute the snapshots of ``years`` in one pass and store them, each year
-    replacing only its own partition of the store."""
+    replacing only its own rows in the store."""
     store = PeriodStore(spark, path)
-    store.write(_snapshots(t, years))
+    store.write(_snapshots(t, years), *years)
     return store.read(_SNAPSHOT_COLUMNS)
 
 
@@ -218,7 +218,7 @@ def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     t.shop_countries)
 
 
-def revenue_forecast(spark: SparkSession, tables_dir: str, history_months: int = 12) -> DataFrame:
+def revenue_forecast(spark: SparkSession, tables_dir: str, history_months: int | None = None) -> DataFrame:
     """Next-half USD revenue forecast per country from the monthly trend."""
     trend = monthly_usd_trend(spark, tables_dir)
     return rv.revenue_forecast(trend, history_months)

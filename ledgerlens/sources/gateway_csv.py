@@ -213,7 +213,9 @@ def number_lines(scan: DataFrame) -> DataFrame:
     offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     return scan.join(offsets, ["_path", "_block"]).select(
-        F.regexp_extract("_path", r"([^/]+)$", 1).alias("file_name"),
+        # Paths come URL-encoded, but for plus signs, which decoding would turn into spaces.
+        F.url_decode(F.replace(F.regexp_extract("_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+        .alias("file_name"),
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,12 +11,10 @@ from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming.common import read_batches, run_until_caught_up, write_batch
 from ledgerlens.streaming.settlement_feed import StreamPaths
 
-DAILY_SCHEMA = T.StructType([
+COUNTED_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()),
     T.StructField("exec_date", T.DateType()),
     T.StructField("currency", T.StringType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("items", T.LongType()),
-    T.StructField("sales", T.DecimalType(38, 2)),
 ])
 
 
@@ -29,51 +26,37 @@ def order_item_totals(order_items: DataFrame) -> DataFrame:
 
 
 def daily_paid_orders(spark: SparkSession, orders_dir: str, order_items: DataFrame,
-                      paths: StreamPaths, lateness_days: int = 30, files_per_trigger: int = 1,
-                      state_margin_days: int = 7) -> DataFrame:
+                      paths: StreamPaths, lateness_days: int = 30,
+                      files_per_trigger: int = 1) -> DataFrame:
     """Stream shop orders into daily paid-sales totals per currency.
 
-    An order counts only if it arrives (``created_at``) before midnight
-    ``lateness_days + 1`` days after its order day; later rows are dropped
-    by that rule whatever their arrival order.  The order day is the event
-    time: a watermark of the allowance plus ``state_margin_days`` lets Spark
-    close a day, append its totals once and drop its state.  Item totals are
-    a static per-order table, pre-aggregated once and joined to each
-    micro-batch.  Returns the appended daily totals.
+    An order counts only if it was created before midnight
+    ``lateness_days + 1`` days after its order day.  That rule looks at the
+    order alone, so an order delivered late or out of order still counts, and
+    a day is final once all orders created within its allowance are in.  Each
+    micro-batch only stores the orders that count; the totals are worked out
+    from them and the items known when the result is read.
     """
-    schema = SCHEMAS["sales_orders"]
-    stats_path = f"{paths.output}/item_totals"
-    try:
-        item_totals = spark.read.parquet(stats_path)
-    except AnalysisException:
-        order_item_totals(order_items).write.mode("overwrite").parquet(stats_path)
-        item_totals = spark.read.parquet(stats_path)
-    orders = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(orders_dir))
-    delay = lateness_days + 1 + state_margin_days
-    day = F.col("exec_date").cast("timestamp")
+    orders = (spark.readStream.schema(SCHEMAS["sales_orders"])
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(orders_dir))
     cutoff = F.to_timestamp_ntz(F.date_add("exec_date", lateness_days + 1))
-    # Every row passes the watermark node, so late or unpaid rows still move
-    # event time; the counting rule is applied inside the aggregate (a filter
-    # would be pushed below the watermark by the optimizer).
-    rows = (orders.withColumn("_day", day)
-            .withWatermark("_day", f"{delay} days")
-            .select("order_id", "_day", normalize_code(F.col("currency")).alias("currency"),
-                    ((F.col("created_at") < cutoff) & (F.col("is_paid") == 1)).alias("_counted")))
-    counted = F.coalesce(F.col("_counted"), F.lit(False))
-    daily = (rows.join(item_totals, "order_id", "left")
-             .groupBy("_day", "currency")
-             .agg(F.count(F.when(counted, F.lit(1))).alias("orders"),
-                  F.coalesce(F.sum(F.when(counted, F.col("items"))), F.lit(0)).cast("bigint")
-                  .alias("items"),
-                  F.coalesce(to_decimal38(F.sum(F.when(counted, F.col("sales")))),
-                             F.lit(0).cast("decimal(38,2)")).alias("sales")))
+    counted = (orders.where((F.col("created_at") < cutoff) & (F.col("is_paid") == 1))
+               .select("order_id", "exec_date", normalize_code(F.col("currency")).alias("currency")))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.where(F.col("orders") > 0)
-        write_batch(closed.select(F.to_date("_day").alias("exec_date"), "currency", "orders",
-                                  "items", "sales"), f"{paths.output}/daily", batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{paths.output}/orders", batch_id)
 
-    run_until_caught_up(daily.writeStream.outputMode("append").foreachBatch(append)
+    run_until_caught_up(counted.writeStream.foreachBatch(store)
                         .option("checkpointLocation", paths.checkpoint))
-    return read_batches(spark, f"{paths.output}/daily", DAILY_SCHEMA).drop("batch_id")
+    return daily_totals(read_batches(spark, f"{paths.output}/orders", COUNTED_SCHEMA), order_items)
+
+
+def daily_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders, items and sales per order day and currency; repeated orders and items count once."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (orders.select("order_id", "exec_date", "currency").distinct()
+            .join(order_item_totals(order_items), "order_id", "left")
+            .groupBy("exec_date", "currency")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"),
+                 F.coalesce(to_decimal38(F.sum("sales")), zero).alias("sales")))

@@ -180,7 +180,9 @@ def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths
                            ["psp_reference"], ["batch_number", "source_file"])
         sums = batch_fee_rates(latest)
         seen = latest.agg(F.max("batch_number")).scalar()
-        done = read_batches(spark, f"{out}/alerts", STORED_ALERT_SCHEMA)
+        # A replayed batch replaces its own alerts, so it must not read them.
+        done = read_batches(spark, f"{out}/alerts", STORED_ALERT_SCHEMA).where(
+            F.col("batch_id") < batch_id)
         closed = done.agg(F.coalesce(F.max("closed_through"), F.lit(-1))).scalar()
         fresh = (fee_alerts(sums, lookback, threshold)
                  .where((F.col("batch_number") <= seen - settle_batches)

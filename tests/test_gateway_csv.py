@@ -225,3 +225,23 @@ def test_line_numbers_gzip_and_cr_endings(spark, scratch):
     expected = sorted([("weekly.csv.gz", n, line) for n, line in enumerate(gz_lines, start=1)]
                       + [("old.csv", n, line) for n, line in enumerate(cr_lines, start=1)])
     assert got == expected
+
+
+def test_long_fields_large_amounts_and_line_ends(spark):
+    """Made-up lines that a parser may choke on give a row or a reason."""
+    head = "psp reference,merchant reference,type,booking date,currency,gross,fee,net"
+    rest = "Settled,2019-01-01 10:00:00,EUR"
+    long = "x,\"\"" * 25_000
+    lines = [head, f'p1,"{long}",{rest},1.00,0.10,0.90', f'p2,"{long},{rest},1.00,0.10,0.90',
+             f"p3,A,{rest},{'9' * 20}.00,0.10,0.90", f"p4,A,{rest},1.00,0.10,0.90\r"]
+    parsed = parse_report_lines(spark.createDataFrame([("f", n, x) for n, x in enumerate(lines, 1)],
+                                                      "file_name string, line_no int, line string"))
+    assert [(r.psp_reference, r.order_ref) for r in parsed.rows.collect()] == [("p1", long.replace('""', '"'))]
+    assert {r.line_no: r.reason for r in parsed.quarantine.collect()} == {
+        3: "malformed_quoting", 4: "amount_out_of_range", 5: "bad_amount"}
+
+
+def test_file_names_are_kept_as_they_are(spark, tmp_path):
+    (tmp_path / "report 1%+é.csv").write_text("a\nb\n")
+    got = report_lines_from_files(spark, str(tmp_path)).collect()
+    assert {(r.file_name, r.line_no) for r in got} == {("report 1%+é.csv", 1), ("report 1%+é.csv", 2)}

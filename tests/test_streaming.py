@@ -109,6 +109,19 @@ def test_fee_alert_feed(spark, scratch):
         [(6, 0.06, 0.03)]
 
 
+def test_fee_alerts_after_a_stop_before_the_last_commit(spark, scratch):
+    landing, p = f"{scratch}/landing", paths(scratch)
+    for b in range(1, 8):  # made-up batches: the rate doubles in the sixth
+        land_parquet(settlement_rows(spark, {b: [(f"p{b}", "A", "6.00" if b == 6 else "3.00", "100")]}), landing)
+    first = sorted(map(tuple, fee_rate_alert_feed(spark, landing, p).collect()))
+    commits = f"{p.checkpoint}/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    assert first and sorted(map(tuple, fee_rate_alert_feed(spark, landing, p).collect())) == first
+
+
 def test_daily_orders_lateness(spark, scratch):
     landing = f"{scratch}/landing"
     d = dt.date
@@ -129,15 +142,15 @@ def test_daily_orders_lateness(spark, scratch):
     schema = SCHEMAS["sales_orders"]
     land_parquet(spark.createDataFrame(orders[:2], schema), landing)
     daily_paid_orders(spark, landing, items, p)
+    # Orders of June are delivered before the rest of January's.
+    land_parquet(spark.createDataFrame([order(6, d(2019, 6, 1), dt.datetime(2019, 6, 1))], schema), landing)
+    daily_paid_orders(spark, landing, items.where("order_id = 1"), p)
     land_parquet(spark.createDataFrame(orders[2:], schema), landing)
-    # Clock ticks (unpaid, made up) moving event time past the allowance.
-    for i, day in enumerate((d(2019, 6, 1), d(2019, 6, 2))):
-        land_parquet(spark.createDataFrame(
-            [order(-1 - i, day, dt.datetime.combine(day, dt.time()), paid=0)], schema), landing)
-        got = daily_paid_orders(spark, landing, items, p)
+    got = daily_paid_orders(spark, landing, items, p)
     assert sorted(map(tuple, got.collect())) == [
         (d(2019, 1, 1), "EUR", 2, 3, D("15.00")),
-        (d(2019, 1, 2), "EUR", 1, 0, D("0.00"))]
+        (d(2019, 1, 2), "EUR", 1, 0, D("0.00")),
+        (d(2019, 6, 1), "EUR", 1, 0, D("0.00"))]
 
 
 def test_payment_matching_feed(spark, scratch):
