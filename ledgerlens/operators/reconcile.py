@@ -100,16 +100,14 @@ def signed_order_balance(ledger: DataFrame, settlements: DataFrame) -> DataFrame
 def ledger_drilldown(ledger: DataFrame, order_ref: str) -> DataFrame:
     """One order's ledger line amounts, unsigned, for a spot check."""
     return (ledger.where(F.col("order_ref") == order_ref)
-            .select("order_ref", F.abs("amount_foreign").alias("ledger_amount"))
-            .orderBy("order_ref"))
+            .select("order_ref", F.abs("amount_foreign").alias("ledger_amount")))
 
 
 def gateway_drilldown(settlements: DataFrame, order_ref: str) -> DataFrame:
     """One order's gateway amounts, unsigned, for a spot check."""
     return (settlements.where(F.col("order_ref") == order_ref)
             .select("order_ref", F.abs("net").alias("net"), F.abs("fee").alias("fee"),
-                    F.abs("gross").alias("gross"))
-            .orderBy("order_ref"))
+                    F.abs("gross").alias("gross")))
 
 
 def review_transactions(ledger: DataFrame, currencies: DataFrame, flagged: DataFrame) -> DataFrame:
