@@ -38,8 +38,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that at least 10 documents share from all of them."""
-    return _like(docs, drop_frequent_lines(docs))
+    """Remove lines that at least 10 different texts share from all documents.
+
+    Exact copies count once: otherwise a text with 10 copies would lose all its
+    lines, and no copy would be left to keep.
+    """
+    return _like(docs, drop_frequent_lines(docs, count_copies=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def _texts(docs: pa.Table) -> list[bytes]:
 class LineCounts:
     """One shard: in how many documents each of its lines occurs."""
 
-    def __init__(self, hashes: np.ndarray, documents: np.ndarray):
+    def __init__(self, hashes: np.ndarray, documents: np.ndarray | None):
+        """``documents`` has the number for each of ``hashes``, which can repeat; without it each stands for one."""
         lines, own = np.unique(hashes, return_inverse=True)
         self.index = PerfectHash(lines)
         place = self.index.places(lines)
@@ -54,11 +55,27 @@ class LineCounts:
         return np.where(known, self.counts[place], 0)
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, chunk_docs: int = 1024) -> DataFrame:
+def _held_by_texts(texts: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of lines, ascending, each with the hash of a text that has it: all such texts, or ``most`` of them."""
+    held: dict[bytes, list[int]] = {}
+    for text in set(texts):
+        own = _hash(text)
+        for key in set(map(line_key, text.split(b"\n"))):
+            if key and len(found := held.setdefault(key, [])) < most:
+                found.append(own)
+    lines = np.repeat(np.fromiter(map(_hash, held), np.uint64, len(held)), [len(x) for x in held.values()])
+    order = np.argsort(lines, kind="stable")
+    return lines[order], np.array([x for own in held.values() for x in own], np.uint64).view(np.int64)[order]
+
+
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, chunk_docs: int = 1024,
+                        count_copies: bool = True) -> DataFrame:
     """``docs`` without the lines whose key stands in at least ``min_docs`` rows, wherever they are.
 
     Texts are split at line feeds.  Keys under ``min_chars`` code points always
-    stay.  A null text counts as one empty line and becomes an empty text.  New
+    stay.  Without ``count_copies``, rows with equal texts count as one, so that
+    copies of a document don't make its own lines frequent.  A null text counts
+    as one empty line and becomes an empty text.  New
     columns ``n_lines`` (before) and ``n_dropped`` replace any of those names;
     all other columns and rows, repeated ones too, stay as they are.
     """
@@ -69,6 +86,9 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     result = StructType([*fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
 
     def name(chunk: int, own: pa.Table) -> pa.Table:
+        if not count_copies:
+            hashes, holders = _held_by_texts(_texts(own), min_docs)
+            return notes(chunk, (hashes % np.uint64(shards)).astype(np.int64), hashes, holders)
         count: dict[bytes, int] = {}
         for text in _texts(own):
             for key in set(map(line_key, text.split(b"\n"))):
@@ -82,7 +102,11 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     def answer(sent: pa.Table) -> pa.Table:
         rows = sent.to_pylist()
         hashes = [unpack_sorted(r["hashes"]) for r in rows]
-        lines = LineCounts(np.concatenate(hashes), np.concatenate([unpack_near(r["numbers"]) for r in rows]))
+        every, numbers = np.concatenate(hashes), np.concatenate([unpack_near(r["numbers"]) for r in rows])
+        if not count_copies:  # the numbers are texts, which several chunks may have
+            every, numbers = np.unique(np.stack([every, numbers.view(np.uint64)], 1), axis=0).T[0], None
+            hashes = [np.unique(x) for x in hashes]
+        lines = LineCounts(every, numbers)
         replies = []
         for r, own in zip(rows, hashes):
             frequent = own[lines.look_up(own) >= min_docs]

@@ -33,6 +33,16 @@ def test_near_copies_and_common_lines(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == [-1, *range(12), 21]
 
 
+def test_one_of_many_exact_copies_survives(spark):
+    text = "first line of its own\nsecond line of its own\nand a third one"
+    rows = [(i, f"{text}\nmenu", "a") for i in range(30)] + [(100 + i, f"text number {i} of several\nmenu", "a") for i in range(9)]
+    docs = documents(spark, rows).repartition(7)
+    lines = pipeline.drop_common_lines(spark, docs, "")
+    assert {r.text for r in lines.where("doc_id < 100").collect()} == {text}
+    kept = {r.doc_id: r.text for r in pipeline.drop_near_duplicates(spark, lines, "").collect()}
+    assert kept == {0: text} | {100 + i: f"text number {i} of several" for i in range(9)}
+
+
 def test_whole_run_over_small_and_odd_tables(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         packed = pipeline.run(spark, folder)
