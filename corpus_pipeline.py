@@ -21,7 +21,8 @@ from ledgerlens.llm.frequent_lines import drop_frequent_lines
 from ledgerlens.llm.gap_packing import pack_pieces, token_pieces
 from ledgerlens.llm.secret_ownership import mask_secrets
 from ledgerlens.llm.shingle_tiles import shingle_groups
-from ledgerlens.session import new_run_dir
+from ledgerlens.llm.spot_signatures import SMALL_ROWS
+from ledgerlens.session import materialize, new_run_dir
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -31,6 +32,18 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(docs.columns)
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` for each pair of id and text: the id itself, or a large hash for further texts under it."""
+    doc_id, text = F.col("doc_id").cast("long"), F.xxhash64("text")
+    shared = materialize(docs.groupBy(doc_id.alias("shared_id")).agg(F.min(text).alias("first_text"), F.max(text).alias("last_text"))
+                         .where("first_text <> last_text").select("shared_id", "first_text"))
+    if shared.count() < SMALL_ROWS:  # then texts need not move to meet them
+        shared = F.broadcast(shared)
+    further = F.lit(2**62) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**62))
+    return (docs.join(shared, doc_id == F.col("shared_id"), "left")
+            .withColumn("row_id", F.when(text != F.col("first_text"), further).otherwise(doc_id)).drop("shared_id", "first_text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that look toxic to a model fitted on the table ``labels``."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -47,10 +60,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (5-word shingles, likeness 0.8 or more)."""
-    copies = shingle_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies (5-word shingles, likeness 0.8 or more).
+
+    Different texts under one id are separate documents: all but one of them
+    come after the others in this order.  Rows without an id all stay.
+    """
+    known = _with_row_id(docs.where("doc_id is not null"))
+    copies = (shingle_groups(known.select(F.col("row_id").alias("doc_id"), "text"))
+              .where("doc_id <> component_id").select(F.col("doc_id").alias("row_id")).distinct())
+    kept = known.join(copies, "row_id", "left_anti").dropDuplicates(["row_id"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,7 +116,10 @@ def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 1
     Secrets that ``example_owners`` distinct owners or more have are examples
     and stay.  Null texts, other columns and rows stay as they are.
     """
-    found = find_secrets(docs, owner).select("doc_id", F.explode("spans").alias("span")).where(F.col("span.owners") < example_owners)
+    # Ids can be missing or shared.  Rows whose hashes agree by chance share their secrets, which is harmless.
+    row_id = F.xxhash64("doc_id", "text")
+    named = docs.select(row_id.alias("doc_id"), F.col(owner).alias("owner"), "text")
+    found = find_secrets(named, "owner").select("doc_id", F.explode("spans").alias("span")).where(F.col("span.owners") < example_owners)
     values = found.groupBy("doc_id").agg(F.collect_set("span.value").alias("hidden"))
     row = F.struct(*docs.columns).alias("doc")
 
@@ -126,7 +129,7 @@ def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 1
             texts = [_masked(t, set(h), mask) if t and h else t for t, h in zip(own["text"].to_pylist(), batch["hidden"].to_pylist())]
             yield own.set_column(own.schema.get_field_index("text"), "text", pa.array(texts, own.schema.field("text").type))
 
-    joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row).join(values, "doc_id", "left")
+    joined = docs.select(row_id.alias("doc_id"), row).join(values, "doc_id", "left")
     return joined.select("doc", "hidden").mapInArrow(hide, docs.schema)
 
 

@@ -43,6 +43,19 @@ def test_one_of_many_exact_copies_survives(spark):
     assert kept == {0: text} | {100 + i: f"text number {i} of several" for i in range(9)}
 
 
+def test_secrets_of_rows_without_an_id_are_masked(spark):
+    key = "AKIA" + "Q1W2E3R4T5Y6U7I8"
+    got = mask_secrets(documents(spark, [(None, f"my {key}", "a"), (None, "nothing", "a"), (1, None, "a")])).collect()
+    assert sorted(r.text or "" for r in got) == ["", "my [SECRET]", "nothing"]
+
+
+def test_different_texts_under_one_id_all_survive(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a, "s"), (7, a, "s"), (7, b, "s"), (7, b, "s"), (7, c, "s"), (9, c, "s"), (8, None, "s"), (8, "", "s")]
+    kept = pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted(r.text or "" for r in kept) == ["", "", a, b, c] and (1, a) in {(r.doc_id, r.text) for r in kept}
+
+
 def test_whole_run_over_small_and_odd_tables(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         packed = pipeline.run(spark, folder)
