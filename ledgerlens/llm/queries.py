@@ -68,8 +68,9 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find secrets in all documents; a document's ``source`` is its owner."""
-    return secret_ownership.digest_spans(secret_ownership.find_secrets(_documents(spark, sf_dir)))
+    """Find secrets in all documents, but for widely copied strings of no known pattern; a document's ``source`` is its owner."""
+    found = secret_ownership.find_secrets(_documents(spark, sf_dir), example_owners=secret_ownership.EXAMPLE_OWNERS)
+    return secret_ownership.digest_spans(found)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ strings are secrets only sometimes: an example that was copied from a manual
 stands in the repositories of many owners, a live credential in those of one.
 So the values of all candidates are hashed and counted over the whole corpus
 by distinct owner and repository.  Strings of no known pattern are reported
-where a single owner has them; for those of known patterns the counts tell
+unless they are widely copied; for those of known patterns the counts tell
 examples from credentials that look live.
 """
 
@@ -26,6 +26,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _OTHER = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: A value that so many distinct owners have is widely copied: an example, not a secret.
+EXAMPLE_OWNERS = 10
 KINDS = ("assign", "access", "hex", "owned")
 
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64())])
@@ -67,7 +69,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      pa.list_(_SPAN))], [*rest.schema.names, "spans"])
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", example_owners: int = 2) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id`` and ``spans``.
 
     A span has ``kind`` (an index into ``KINDS``), ``start``, ``end`` (code
@@ -75,6 +77,11 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``repositories`` that hold it anywhere in the corpus.  Rows without
     an owner count as one further owner.  Null and empty texts have no spans;
     repeated rows each keep their own.  Other columns of ``docs`` are not read.
+
+    Strings of no known pattern that ``example_owners`` distinct owners or more
+    have are left out.  The default asks for a single owner; with
+    ``EXAMPLE_OWNERS``, credentials in documents that a few sources copied are
+    found too.
     """
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"), "text")
@@ -87,7 +94,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     held = (each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
             .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    known = each.join(held, "value").where((F.col("kind") < 3) | (F.col("owners") == 1))
+    known = each.join(held, "value").where((F.col("kind") < 3) | (F.col("owners") < example_owners))
     spans = known.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", "owners", "repositories", "value"))).alias("spans"))
     return (scanned.select("row", "doc_id").join(spans, "row", "left")
@@ -110,7 +117,7 @@ def digest_spans(found: DataFrame) -> DataFrame:
                         live.alias("n_single_owner"))
 
 
-def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 10, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = EXAMPLE_OWNERS, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with ``mask`` in place of each secret in ``text``.
 
     Secrets that ``example_owners`` distinct owners or more have are examples
@@ -119,7 +126,7 @@ def mask_secrets(docs: DataFrame, owner: str = "source", example_owners: int = 1
     # Ids can be missing or shared.  Rows whose hashes agree by chance share their secrets, which is harmless.
     row_id = F.xxhash64("doc_id", "text")
     named = docs.select(row_id.alias("doc_id"), F.col(owner).alias("owner"), "text")
-    found = find_secrets(named, "owner").select("doc_id", F.explode("spans").alias("span")).where(F.col("span.owners") < example_owners)
+    found = find_secrets(named, "owner", example_owners=example_owners).select("doc_id", F.explode("spans").alias("span")).where(F.col("span.owners") < example_owners)
     values = found.groupBy("doc_id").agg(F.collect_set("span.value").alias("hidden"))
     row = F.struct(*docs.columns).alias("doc")
 

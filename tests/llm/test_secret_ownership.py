@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from ledgerlens.llm.secret_ownership import digest_spans, find_secrets
+from ledgerlens.llm.queries import secret_spans
+from ledgerlens.llm.secret_ownership import digest_spans, find_secrets, mask_secrets
 
 KEY = "AKIA" + "Q7W2E9R4T1Y6U3I8"
 EXAMPLE = "zX81-aa02/PPk7+19QwErTy55"
@@ -38,6 +39,15 @@ def test_unknown_strings_count_only_with_a_single_owner(spark):
     assert got[20].spans == got[21].spans == f"owned:2:{2 + len(OWNED)}"
 
 
+def test_strings_that_two_owners_have_are_found_and_masked(spark, scratch):
+    rows = [(i, f"owner{i}", f"x {OWNED}") for i in range(2)] + [(10 + i, f"owner{i}", f"see {EXAMPLE}") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.spans for r in secret_spans(spark, scratch).collect()}
+    assert found == {i: f"owned:2:{2 + len(OWNED)}" for i in range(2)} | {10 + i: "" for i in range(10)}
+    assert {r.text for r in mask_secrets(docs).collect()} == {"x [SECRET]", f"see {EXAMPLE}"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "a", ""), (None, "b", f"{KEY}"), (3, "a", KEY), (3, "a", KEY), (4, "a", "word " * 100_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
