@@ -11,7 +11,7 @@ suffixes from several documents are the repeats.
   neighbouring nodes, which the documents join again.  A node is known by the
   64-bit hash of the words that lead to it, so a group holds a sorted array of
   nodes for each chunk of documents that has them.
-* Chunks are ranges of ``doc_id``, so the first chunk that has a node also has
+* Chunks are ranges of ``doc_id`` with about as many documents each, so the first chunk that has a node also has
   the earliest document, and nodes need no document lists.
 
 Hashes of two different passages agree with a chance of n / 2**64 for n
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.llm.chunks import NOTE, ask_corpus, notes, unpack_sorted
+from ledgerlens.llm.id_ranges import range_of, range_starts
 from ledgerlens.llm.words import mix, run_hashes, whole_runs, word_hashes
 
 #: A word that makes up less of the corpus than this counts as rare.
@@ -86,11 +87,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13, chunk_docs: int =
     columns and rows stay as they are.
     """
     docs = docs.drop("n_words", "n_removed")
-    size = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    chunks, groups = max(1, size.n // chunk_docs), max(32, size.n // (8 * chunk_docs))
-    low, width = size.low or 0, max(1, -(-((size.high or 0) - (size.low or 0) + 1) // chunks))
+    groups = max(32, docs.count() // (8 * chunk_docs))
+    starts = range_starts(docs.select(F.col("doc_id").cast("long")), chunk_docs)
     shares = common_words(docs)
-    chunk = F.coalesce(F.expr(f"(cast(doc_id as decimal(20)) - {low}) div {width}"), F.lit(chunks)).cast("long")
+    chunk = F.coalesce(range_of(F.col("doc_id").cast("long"), starts), F.lit(len(starts))).cast("long")
     result = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     last = 2**63 - 1
 

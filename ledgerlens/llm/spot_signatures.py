@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.id_ranges import range_of, range_starts
+
 #: The most common function words of English, German, French and Spanish.
 COMMON_WORDS = """
 the of and to in is was for on with as by at from that this be are or an it not have has he she they which
@@ -77,13 +79,11 @@ def beside_next(texts: DataFrame, bucket_rows: int = 1024) -> DataFrame:
     before, as a guest.  So texts are shuffled once.
     """
     known, ids = texts.where("doc_id is not null"), texts.select("doc_id").where("doc_id is not null")
-    size = ids.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    width = (int(size.high or 0) - int(size.low or 0) + 1) // max(1, size.n // bucket_rows) + 1
-    bucket = F.expr(f"(cast(doc_id as decimal(20)) - {size.low or 0}) div {width}")
-    last = (int(size.high or 0) - int(size.low or 0)) // width
+    starts = range_starts(ids, bucket_rows)
+    bucket = range_of(F.col("doc_id"), starts)
     guests = (ids.groupBy(bucket.alias("own")).agg(F.min("doc_id").alias("doc_id"))
-              .select("doc_id", F.lag("own", 1, last).over(Window.orderBy("own")).alias("bucket")))
-    if size.n // bucket_rows < SMALL_ROWS:  # there are no more buckets than that, so texts need not move to meet them
+              .select("doc_id", F.lag("own", 1, max(0, len(starts) - 1)).over(Window.orderBy("own")).alias("bucket")))
+    if len(starts) < SMALL_ROWS:  # there is one for each bucket, so texts need not move to meet them
         guests = F.broadcast(guests)
     placed = known.select("doc_id", "text", bucket.alias("bucket"), F.lit(0).alias("guest")).unionAll(
         known.join(guests, "doc_id").select("doc_id", "text", "bucket", F.lit(1)))

@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import repeated_passages
 from ledgerlens.llm.chunks import pack_near, pack_sorted, unpack_near, unpack_sorted
 from ledgerlens.llm.frequent_lines import drop_frequent_lines
 from ledgerlens.llm.perfect_hash import PerfectHash
@@ -62,6 +64,16 @@ def test_repeats_among_equal_and_missing_ids(spark):
     assert drop_repeated_passages(docs.limit(0), 4).count() == 0
 
 
+def test_uneven_ids_make_even_chunks(spark, monkeypatch):
+    ids = [*range(500), *range(10**12, 10**12 + 500), -2**63, 2**63 - 1]
+    docs = spark.createDataFrame([(i, "a b") for i in ids], "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "ask_corpus", lambda docs, chunk, *_: docs.groupBy(chunk.alias("chunk")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    chunks = drop_repeated_passages(docs, 4, 50).orderBy("chunk").collect()
+    assert max(c.n for c in chunks) <= 50 and sum(c.n for c in chunks) == len(ids)
+    assert all(a.high < b.low for a, b in zip(chunks, chunks[1:]))
+
+
 def line_counts(made: dict, min_docs: int) -> dict:
     key = lambda x: re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\Z", "", re.sub("[A-Z]", lambda m: m[0].lower(), x))
     lines = {d: (t or "").split("\n") for d, t in made.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.spot_signatures import beside_next, compare_with_edits, fingerprint, likeness, signatures
@@ -37,6 +39,19 @@ def test_next_document_across_buckets(spark):
         assert got == dict(zip(ids, ids[1:] + ids[:1]))
 
 
+def test_uneven_ids_make_even_buckets(spark):
+    ids = [*range(300), 2**62]
+    texts = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = beside_next(texts, 10).select("doc_id", "next.text", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert {r.doc_id: r.text for r in got} == {a: f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1])}
+    assert max(Counter(r.task for r in got).values()) < 150
+
+
 def test_edited_copies(spark):
     made = {4: "abcdefgh", 7: "xy", 9: None, 12: "é" * 11, 20: "one two three four five six seven", 21: "", 30: "long text of words " * 9_000}
     docs = spark.createDataFrame(list(made.items()), "doc_id long, text string").selectExpr("*", "1 as part", "2 as next", "3 as bucket")
