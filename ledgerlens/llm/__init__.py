@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``vector_tiles``      - links near-duplicate embeddings.
 * ``gap_packing``       - packs documents into sequences of fixed length.
 * ``shingle_tiles``     - links documents by the Jaccard likeness of their shingles.
+* ``centroid_search``   - clusters embeddings around centroids, in exact integers.
+* ``mixture_shards``    - deals rows into shards with the mixture of the whole table.
+* ``merkle_manifest``   - a hash tree over a dataset, with a proof for each row.
 
 ``queries`` applies them to the tables ``documents``, ``labels`` and ``embeddings``.
 """

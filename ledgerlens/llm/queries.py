@@ -9,12 +9,13 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (compression_toxicity, frequent_lines, gap_packing, pieces, repeated_passages, secret_ownership,
-                            shingle_tiles, spot_signatures, token_files, vector_tiles)
+from ledgerlens.llm import (centroid_search, compression_toxicity, frequent_lines, gap_packing, merkle_manifest, mixture_shards, pieces,
+                            repeated_passages, secret_ownership, shingle_tiles, spot_signatures, token_files, vector_tiles)
 from ledgerlens.session import new_run_dir
 
 
@@ -97,3 +98,38 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = compression_toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster all embeddings of 64 components around 8 centroids."""
+    found = centroid_search.cluster_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), clusters=8, rounds=10, dimensions=64)
+    inertia = F.col("inertia").cast("long")
+    clusters = found.centroids.select(
+        "cluster", inertia.alias("cluster_inertia"), F.sum(inertia).over(Window.partitionBy(F.lit(0))).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return found.vectors.join(F.broadcast(clusters), "cluster").select(  # 8 rows
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deal all documents over 8 shards of equal length, each with the whole table's mixture of sources."""
+    docs = _documents(spark, sf_dir).select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return mixture_shards.mixture_shards(docs, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prove for each document that it belongs to the table, after a third of the texts were lower-cased behind the manifest's back."""
+    docs = _documents(spark, sf_dir)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(changed, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    rest = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "lang", merkle_manifest.leaf_digest(*rest, F.col("text")).alias("leaf"),
+                         merkle_manifest.leaf_digest(*rest, text).alias("found_leaf"))
+    siblings = F.transform("proof", lambda level: F.concat(level["before"], level["after"]))
+    return merkle_manifest.merkle_manifest(leaves, part="lang", key="doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle_manifest.folded(F.col("found_leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
