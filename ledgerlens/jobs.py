@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "settlement_csv_ingest": sl.csv_ingest,
     "settlement_merge_upsert": sl.merge_upsert_job,
     "settlement_resend_changes": sl.resend_changes_job,
+    "settlement_table_upkeep": sl.table_upkeep,
     # Revenue study.
     "sales_paid_lines": rv.paid_lines,
     "sales_usd_summary": rv.usd_summary,

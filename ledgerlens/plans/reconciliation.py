@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import reconcile as rc
 from ledgerlens.operators.ledger import reconcilable_lines
-from ledgerlens.plans.settlement_loading import ingest_and_merge
 from ledgerlens.session import materialize, new_run_dir
+from ledgerlens.sources.settlement_table import SettlementTable
 from ledgerlens.sources.sinks import store_table, write_report
 from ledgerlens.sources.tables import Tables
 
@@ -89,17 +90,22 @@ def final_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(t, _flagged_once(t), t.gateway_settlements).orderBy("order_ref")
 
 
-def finance_review_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def finance_review_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                       settlement_table: str | None = None, delivery_no: int = 1) -> DataFrame:
     """The whole reconciliation job.
 
-    Ingest and validate the new gateway exports (bad lines quarantined),
-    merge them into the settlement table by psp reference, store the
-    discrepancy list computed against the merged table, and write the
-    per-transaction review report sorted by order reference.
+    Ingest and validate the new gateway exports (bad lines quarantined) and merge
+    them into the lasting settlement table, store the discrepancy list computed
+    against it, and write the per-transaction review report sorted by order
+    reference.  ``settlement_table`` is the folder of the table that earlier runs
+    have left, and ``delivery_no`` numbers the new exports; without a folder the
+    run starts a table of its own from the stored settlements.
     """
     t = Tables(spark, tables_dir)
     work = work_dir or new_run_dir(spark, "finance_review")
-    merged = ingest_and_merge(spark, t.gateway_report_lines, t.gateway_settlements, work)
+    table = SettlementTable(spark, settlement_table) if settlement_table else SettlementTable.create(t.gateway_settlements, f"{work}/settlements")
+    table.merge(t.gateway_report_lines.withColumn("delivery_no", F.lit(delivery_no).cast("long")))
+    merged = table.read()
     flagged = store_table(_flagged(t, merged), f"{work}/discrepancies")
     report = _final(t, flagged, merged)
     return write_report(report, f"{work}/review_report", ["order_ref"])

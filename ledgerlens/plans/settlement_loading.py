@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.settlements import merge_upsert, resend_changes
 from ledgerlens.session import new_run_dir
@@ -13,6 +14,7 @@ from ledgerlens.sources.gateway_csv import (
     report_lines_from_files,
     staged_from_outcomes,
 )
+from ledgerlens.sources.settlement_table import SettlementTable
 from ledgerlens.sources.sinks import store_table
 from ledgerlens.sources.tables import Tables
 
@@ -71,6 +73,15 @@ def merge_upsert_job(spark: SparkSession, tables_dir: str, work_dir: str | None
     return ingest_and_merge(spark, t.gateway_report_lines, t.gateway_settlements, work)
 
 
+def table_upkeep(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The lasting settlement table after merging every delivery of export files into it, one after the other."""
+    t = Tables(spark, tables_dir)
+    table = SettlementTable.create(t.gateway_settlements, path or new_run_dir(spark, "settlement_table"))
+    for row in t.gateway_deliveries.select("delivery_no").distinct().orderBy("delivery_no").collect():
+        table.merge(t.gateway_deliveries.where(F.col("delivery_no") == row["delivery_no"]))
+    return table.read()
+
+
 def resend_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields that re-sent events change relative to the stored settlements."""
     t = Tables(spark, tables_dir)

@@ -40,6 +40,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("source_file", T.StringType())),
     "gateway_report_lines": _schema(
         ("file_name", T.StringType()), ("line_no", T.IntegerType()), ("line", T.StringType())),
+    "gateway_deliveries": _schema(
+        ("file_name", T.StringType()), ("delivery_no", T.LongType()), ("line_no", T.LongType()), ("line", T.StringType())),
+    "ledger_adjustments": _schema(
+        ("adjustment_id", T.LongType()), ("line_id", T.LongType()), ("order_ref", T.StringType()),
+        ("account_id", T.LongType()), ("currency_id", T.LongType()), ("amount_foreign", MONEY),
+        ("amount_usd", MONEY), ("tran_date", T.DateType()), ("memo", T.StringType())),
     "shop_countries": _schema(
         ("country_id", T.LongType()), ("name", T.StringType()), ("region", T.StringType())),
     "shop_products": _schema(

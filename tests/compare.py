@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("ledger_accounts", "ledger_currencies", "ledger_transactions", "ledger_lines",
           "gateway_settlements", "gateway_report_lines", "shop_countries", "shop_products",
-          "shop_customers", "sales_orders", "order_items", "fx_rates")
+          "shop_customers", "sales_orders", "order_items", "fx_rates", "gateway_deliveries", "ledger_adjustments")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
