@@ -48,6 +48,9 @@ JOBS: dict[str, Job] = {
     "recon_amount_matching": rc.amount_matching,
     "recon_three_way": rc.three_way,
     "sales_paid_without_settlement": rc.paid_without_settlement,
+    "recon_unreferenced_matching": rc.unreferenced_matching,
+    "recon_fx_gain_loss": rc.fx_gain_loss,
+    "ledger_correction_run": rc.correction_run,
     "recon_discrepancy_aging": rc.discrepancy_aging,
     # Ledger validation.
     "ledger_transaction_balance": lc.transaction_balance,
@@ -88,6 +91,7 @@ JOBS: dict[str, Job] = {
     "sales_currency_mix": rv.currency_mix,
     "sales_usd_asof": rv.usd_asof,
     "sales_license_mix_change": rv.license_mix_change,
+    "sales_revenue_bridge": rv.revenue_bridge,
     "sales_customer_retention": rv.customer_retention,
     "sales_distinct_customers_approx": rv.distinct_customers_approx,
     "sales_order_value_quantiles": rv.order_value_quantiles,

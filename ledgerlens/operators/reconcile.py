@@ -24,6 +24,7 @@ from ledgerlens.functions.expressions import (
 )
 from ledgerlens.operators.gateway import latest_per_reference
 from ledgerlens.operators.ledger import distinct_lines
+from ledgerlens.operators.revenue import distinct_items
 
 TOTAL_COLUMNS = ("order_ref", "ledger_amount", "gateway_amount", "difference")
 
@@ -301,7 +302,7 @@ def three_way(sales_orders: DataFrame, order_items: DataFrame, transactions: Dat
               lines: DataFrame, accounts: DataFrame, settlements: DataFrame) -> DataFrame:
     """Each paid shop order's item total vs its ledger receivable (invoices)
     vs its gateway settled gross."""
-    shop = (order_items.dropDuplicates(["item_id"]).groupBy("order_id")
+    shop = (distinct_items(order_items).groupBy("order_id")
             .agg(to_decimal38(F.sum("amount_total")).alias("shop_amount")))
     receivable = accounts.where(F.col("account_type") == "AcctRec").select("account_id")
     invoices = (transactions.where((F.col("transaction_type") == "Invoice")

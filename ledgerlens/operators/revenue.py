@@ -353,6 +353,15 @@ def usd_rollup(summary: DataFrame) -> DataFrame:
                       (F.col("sales_usd_cur") - F.col("sales_usd_base")).alias("difference"))
 
 
+def distinct_items(order_items: DataFrame) -> DataFrame:
+    """One row per item; equal items are exact copies.
+
+    Items are partitioned by order, which serves both this and a later join or
+    total per order, so the largest table moves once.
+    """
+    return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+
+
 def _converted_items(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame,
                      countries: DataFrame, filled: DataFrame, normalize_currency: bool,
                      periods: Sequence[Period] | None = None,
@@ -364,8 +373,8 @@ def _converted_items(sales_orders: DataFrame, order_items: DataFrame, customers:
         orders = orders.withColumn("currency", normalize_code(F.col("currency")))
     day_rates = filled.select(F.col("rate_date").alias("exec_date"), "currency", "rate")
     orders = orders.join(day_rates, ["exec_date", "currency"])
-    items = order_items.dropDuplicates(["item_id"]).select(
-        "item_id", "order_id", "product_id", "license_type", "amount_total")
+    items = distinct_items(order_items).select(
+        "item_id", "order_id", "product_id", "license_type", "quantity", "amount_total")
     if products is not None:
         items = items.join(products.select("product_id"), "product_id")
     return items.join(orders, "order_id")
@@ -398,12 +407,45 @@ def usd_asof(sales_orders: DataFrame, order_items: DataFrame, customers: DataFra
     items = _converted_items(sales_orders, order_items, customers, countries, filled, False,
                              periods, products)
     return (items.groupBy(F.year("exec_date").alias("period_year"), "country", "currency")
-            .agg(F.count_distinct("item_id").alias("items"),
+            .agg(F.count("item_id").alias("items"),
                  F.coalesce(to_decimal38(F.sum("amount_total")),
                             F.lit(0).cast("decimal(38,2)")).alias("sales_local"),
                  F.coalesce(F.sum(_usd()).cast("double"), F.lit(0.0)).alias("sales_usd")))
 
 
+def revenue_bridge(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame, countries: DataFrame,
+                   products: DataFrame, filled: DataFrame, base: Period = BASE, cur: Period = CUR) -> DataFrame:
+    """Each country's change in USD revenue as five effects that add up to it.
+
+    Sales are compared in cells of one currency, product and licence type.  Step by
+    step the earlier revenue is carried over to the later period's total quantity
+    (volume), to its quantity in each cell (mix), to its prices and to its exchange
+    rates.  Cells without a quantity and revenue in both periods can't be compared
+    so; their change is the range effect.  Amounts under a cent are 0.
+    """
+    items = _converted_items(sales_orders, order_items, customers, countries, filled, False, (base, cur), products)
+    sums = {"q": F.col("quantity"), "l": F.col("amount_total"), "u": _usd()}
+    cells = items.groupBy("country", "currency", "product_id", "license_type").agg(
+        *(F.coalesce(F.sum(F.when(period.contains("exec_date"), value)).cast("double"), F.lit(0.0)).alias(f"{name}_{when}")
+          for when, period in (("base", base), ("cur", cur)) for name, value in sums.items()))
+    comparable = F.least("q_base", "q_cur", "l_base", "l_cur") > 0
+
+    def total(value: Column, where: Column = comparable) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0.0))
+
+    u_base, u_cur = F.col("u_base"), F.col("u_cur")
+    steps = cells.groupBy("country").agg(
+        F.sum(u_base).alias("usd_base"), F.sum(u_cur).alias("usd_cur"), total(u_base).alias("old"), total(u_cur).alias("new"),
+        (total(u_base) * total(F.col("q_cur")) / F.nullif(total(F.col("q_base")), F.lit(0.0))).alias("at_volume"),
+        total(u_base * F.col("q_cur") / F.col("q_base")).alias("at_mix"), total(u_base * F.col("l_cur") / F.col("l_base")).alias("at_price"),
+        total(u_cur - u_base, ~comparable).alias("range_effect")).fillna(0.0, ["at_volume"])
+    effects = {"usd_base": F.col("usd_base"), "usd_cur": F.col("usd_cur"), "usd_change": F.col("usd_cur") - F.col("usd_base"),
+               "volume_effect": F.col("at_volume") - F.col("old"), "mix_effect": F.col("at_mix") - F.col("at_volume"),
+               "price_effect": F.col("at_price") - F.col("at_mix"), "fx_effect": F.col("new") - F.col("at_price"),
+               "range_effect": F.col("range_effect")}
+    return steps.select("country", *(F.when(F.abs(x) < 0.01, F.lit(0.0)).otherwise(x).alias(name) for name, x in effects.items()))
+
+
 def license_mix_change(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame,
                        countries: DataFrame, filled: DataFrame, base: Period = BASE,
                        cur: Period = CUR) -> DataFrame:
@@ -471,7 +513,7 @@ def distinct_customers_approx(sales_orders: DataFrame, customers: DataFrame,
 def order_value_quantiles(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame,
                           countries: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of paid order values per country and currency."""
-    values = (order_items.dropDuplicates(["item_id"]).groupBy("order_id")
+    values = (distinct_items(order_items).groupBy("order_id")
               .agg(to_decimal38(F.sum("amount_total")).alias("value"))
               .where(F.col("value").isNotNull()))
     orders = (_placed_orders(sales_orders, customers, countries, True)

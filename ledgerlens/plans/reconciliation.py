@@ -13,8 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import CURRENCY_REVIEW
 from ledgerlens.operators import reconcile as rc
+from ledgerlens.operators.corrections import correction_entries
+from ledgerlens.operators.fx import exchange_gains, filled_rates
 from ledgerlens.operators.ledger import reconcilable_lines
+from ledgerlens.operators.open_payments import unreferenced_matches
 from ledgerlens.session import materialize, new_run_dir
 from ledgerlens.sources.settlement_table import SettlementTable
 from ledgerlens.sources.sinks import store_table, write_report
@@ -111,6 +115,42 @@ def finance_review_run(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return write_report(report, f"{work}/review_report", ["order_ref"])
 
 
+def correction_run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole correction job: the entries finance must post so that flagged orders match the gateway.
+
+    Entries and the orders that need a manual review are one stored table,
+    ``<work_dir>/corrections``, so both appear at once; ``manual_review`` reads the
+    second part.
+    """
+    t = Tables(spark, tables_dir)
+    work = work_dir or new_run_dir(spark, "ledger_corrections")
+    flagged = store_table(_flagged(t), f"{work}/discrepancies")
+    found = correction_entries(flagged, t.gateway_settlements, t.ledger_transactions, t.ledger_lines, t.ledger_accounts, t.ledger_currencies)
+    return store_table(found, f"{work}/corrections").where("reason is null").drop("reason")
+
+
+def manual_review(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The flagged orders that a correction run left for manual review, and why."""
+    return spark.read.parquet(f"{work_dir}/corrections").where("reason is not null").select("order_ref", "reason")
+
+
+def unreferenced_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway payments without a known order reference and the ledger entry behind them."""
+    t = Tables(spark, tables_dir)
+    return unreferenced_matches(t.gateway_settlements, t.ledger_transactions, t.ledger_lines, t.ledger_accounts, t.ledger_currencies)
+
+
+def fx_gain_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with differing currencies: the exchange gain to expect and the one booked."""
+    t = Tables(spark, tables_dir)
+    review = _final(t, _flagged_once(t), t.gateway_settlements).where(F.col("currency_comparison") == CURRENCY_REVIEW)
+    mismatch = rc.currency_mismatch(_ledger(t), t.ledger_currencies, t.gateway_settlements)
+    orders = materialize(review.select("order_ref", F.lit(True).alias("in_review")).union(mismatch.select("order_ref", F.lit(False)))
+                         .groupBy("order_ref").agg(F.max("in_review").alias("in_review")))
+    return exchange_gains(orders, t.gateway_settlements, t.ledger_transactions, t.ledger_lines, t.ledger_accounts,
+                          t.ledger_currencies, t.ledger_adjustments, filled_rates(t.fx_rates))
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, n: int = 25, seed: str = "audit") -> DataFrame:
     """A repeatable sample of flagged orders for manual checks."""
     return rc.audit_sample(_flagged(Tables(spark, tables_dir)), n, seed)

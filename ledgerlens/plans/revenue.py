@@ -192,6 +192,13 @@ def usd_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
                        t.shop_products, _filled(t))
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's change in USD revenue as volume, mix, price, exchange-rate and range effects."""
+    t = Tables(spark, tables_dir)
+    return rv.revenue_bridge(t.sales_orders, t.order_items, t.shop_customers, t.shop_countries,
+                             t.shop_products, _filled(t))
+
+
 def license_mix_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, the licence types' shares of USD sales in both periods."""
     t = Tables(spark, tables_dir)

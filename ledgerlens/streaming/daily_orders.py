@@ -10,6 +10,7 @@ from ledgerlens.functions.expressions import normalize_code, to_decimal38
 from ledgerlens.sources.tables import SCHEMAS
 from ledgerlens.streaming.common import read_batches, run_until_caught_up, write_batch
 from ledgerlens.streaming.settlement_feed import StreamPaths
+from ledgerlens.operators.revenue import distinct_items
 
 COUNTED_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -20,7 +21,7 @@ COUNTED_SCHEMA = T.StructType([
 
 def order_item_totals(order_items: DataFrame) -> DataFrame:
     """Per order: distinct items and their amount total (NULL amounts ignored)."""
-    return (order_items.dropDuplicates(["item_id"]).groupBy("order_id")
+    return (distinct_items(order_items).groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("items"),
                  to_decimal38(F.sum("amount_total")).alias("sales")))
 
