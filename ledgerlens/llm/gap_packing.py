@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,14 +85,21 @@ def place_by_squares(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.nda
 def pack_pieces(pieces: DataFrame, n_pieces: int, length: int = 1024, pack_size: int = 3000) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` there; offsets run without gaps from 0.
 
-    ``n_pieces`` (about how many there are) sets the number of packs.
+    ``n_pieces`` (about how many there are, as from ``count_pieces``) sets the number of packs.
     """
     packs = max(1, round(n_pieces / pack_size))
 
-    def place(pack: pd.DataFrame) -> pd.DataFrame:
+    def place(pack: pa.Table) -> pa.Table:
         sequence, offset = place_by_squares(pack["length"].to_numpy(), length)
-        return pack.assign(sequence_id=pack["pack"].to_numpy() * (1 << 32) + sequence, offset=offset).drop(columns="pack")
+        return (pack.drop_columns(["pack"]).append_column("sequence_id", pa.array(pack["pack"].to_numpy() * (1 << 32) + sequence))
+                .append_column("offset", pa.array(offset)))
 
     dealt = pieces.withColumn("pack", F.pmod(F.monotonically_increasing_id(), F.lit(packs)))
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("pack").applyInPandas(place, f"{columns}, sequence_id long, offset long")
+    return dealt.groupBy("pack").applyInArrow(place, f"{columns}, sequence_id long, offset long")
+
+
+def count_pieces(docs: DataFrame, length: int = 1024) -> int:
+    """About how many pieces ``token_pieces`` makes, taking 3 bytes for an id."""
+    pieces = 1 + F.coalesce(F.octet_length("text"), F.lit(0)) / (3 * length)
+    return int(docs.agg(F.sum(pieces)).first()[0] or 0)

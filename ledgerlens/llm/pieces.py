@@ -14,31 +14,41 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+#: Bytes that a worker's caches of words and of neighbours may take, a third of it for neighbours.
+_CACHE_BYTES = 96 << 20
+#: Bytes of text, or of ids, that are worked on at a time.
+_PORTION_BYTES = 4 << 20
+
+
+def _spellings(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]:
+    """The bytes that each id stands for, without control and unknown ids."""
+    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+    return {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).encode() for i in ids}
 
 
 class PieceCodec:
-    """Encodes and decodes texts with a byte-pair model file; bounded caches keep words and neighbours."""
+    """Encodes texts with a byte-pair model file; caches of words and neighbours are bounded in bytes."""
 
-    def __init__(self, model_file: str, max_words: int = 700_000):
-        self._model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        size = model.get_piece_size()
-        plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        self._text = {i: model.id_to_piece(i) for i in plain}
+    def __init__(self, model_file: str, cache_bytes: int = _CACHE_BYTES):
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        spelling = _spellings(model)
+        self._byte = {spelling[i][0]: i for i in spelling if model.is_byte(i)}
+        self._text = {i: t.decode() for i, t in spelling.items() if not model.is_byte(i)}
         self._id = {t: i for i, t in self._text.items()}
-        self._byte = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self._spelling = {i: t.encode() for i, t in self._text.items()} | {i: bytes([b]) for b, i in self._byte.items()}
+        plain = list(self._text)
         self._order = {i: -model.get_score(i) for i in plain}  # merges with a higher score come first
         self._left: dict[int, tuple] = {}   # pieces that stand at a piece's left edge while it is built, and when each is merged away
         self._right: dict[int, tuple] = {}
@@ -48,9 +58,12 @@ class PieceCodec:
         for t, i in self._id.items():
             self._automaton.add_word(t, (i, len(t)))
         self._automaton.make_automaton()
-        self._joined = lru_cache(500_000)(self._stands)
+        runs = sorted(len(t) for t in self._id if t.strip(SPACE) == "")
+        self._next_run = {self._id[SPACE * n]: longer for n, longer in zip(runs, [*runs[1:], float("inf")])}
         self._words: dict[str, bytes] = {}
-        self._max_words = max_words
+        self._older_words: dict[str, bytes] = {}  # what was known when the cache was last full
+        self._neighbours: dict[int, bool] = {}
+        self._part = self._room = cache_bytes // 3
 
     def _build(self, i: int) -> None:
         """Find the merge that makes piece ``i``, and from it what stands at the piece's edges meanwhile."""
@@ -73,10 +86,20 @@ class PieceCodec:
                     return False
         return True
 
+    def _joined(self, a: int, b: int) -> bool:
+        """Whether ``b`` follows ``a`` once all merges are done."""
+        if a in self._next_run and b in self._next_run:  # runs of spaces are merged last, the longest first
+            return self._next_run[a] > len(self._text[a]) + len(self._text[b])
+        pair = a << 32 | b
+        known = self._neighbours.get(pair)
+        if known is None:
+            if len(self._neighbours) * 120 > self._part:
+                self._neighbours.clear()
+            known = self._neighbours[pair] = self._stands(a, b)
+        return known
+
     def _word(self, word: str) -> list[int]:
         """Ids of a word with the spaces before it."""
-        if word.startswith(2 * SPACE):  # merges of spaces are all alike in order, and the library settles them
-            return self._model.encode(word[1:].replace(SPACE, " "))
         n = len(word)
         best: list[tuple[int, int] | None] = [None] * (n + 1)  # last piece of the text up to here, and where it starts
         fresh = [True] + [False] * n  # nothing before a text's start or an unknown character merges with what follows
@@ -101,21 +124,19 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> array:
         """The ids of ``text``; None and empty texts have none."""
-        if len(self._words) > self._max_words:
-            self._words.clear()
         words = self._words
         spelled = []
         for word in _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             known = words.get(word)
             if known is None:
-                known = words[word] = array("i", self._word(word)).tobytes()
+                if self._room < 0:
+                    self._older_words, self._words, self._room = words, {}, self._part
+                    words = self._words
+                known = words[word] = self._older_words.get(word) or array("i", self._word(word)).tobytes()
+                self._room -= 150 + 2 * len(word) + len(known)
             spelled.append(known)
         return array("i", b"".join(spelled))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text that has these ids."""
-        return b"".join(map(self._spelling.__getitem__, ids)).decode(errors="replace").replace(SPACE, " ")[1:]
-
 
 @lru_cache(1)
 def _codec(model_file: str) -> PieceCodec:
@@ -132,7 +153,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_file)
-        for batch in batches:
+        for batch in _portions(batches, "text"):
             ids = [codec.encode(t.as_py()) for t in batch["text"]]
             yield _with_column(batch.drop_columns(["text"]), "piece_ids", _lists(ids))
 
@@ -145,14 +166,27 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     rest = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model_file)
-        for batch in batches:
-            texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch["piece_ids"]]
+        spelled = _spellings(sentencepiece.SentencePieceProcessor(model_file=model_file)).__getitem__
+        for batch in _portions(batches, "piece_ids"):
+            texts = [b"".join(map(spelled, ids.values.to_pylist())).decode(errors="replace").replace(SPACE, " ")[1:] if ids.is_valid else ""
+                     for ids in batch["piece_ids"]]
             yield _with_column(batch, "text", pa.array(texts, pa.string()))
 
     return rest.mapInArrow(decode, StructType([*rest.schema, StructField("text", StringType())]))
 
 
+def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few bytes, but for single long ones."""
+    for batch in batches:
+        values = batch[column]
+        sizes = pc.binary_length(values) if pa.types.is_string(values.type) else pc.multiply(pc.list_value_length(values), 4)
+        ends, at = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _PORTION_BYTES, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
 

@@ -40,8 +40,8 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
         spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
         spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures"), least=0).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures"), least=0).alias("near_next"))
 
 
 def frequent_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     docs = _documents(spark, sf_dir)
-    return gap_packing.pack_pieces(gap_packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json")), docs.count())
+    return gap_packing.pack_pieces(gap_packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json")), gap_packing.count_pieces(docs))
 
 
 def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

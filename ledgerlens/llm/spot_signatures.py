@@ -59,13 +59,17 @@ def likeness(a: Column, b: Column, least: float = 0.1) -> Column:
 
     Sets fall into partitions by their length, each ``1 / least`` times as long
     as the one before.  The overlap is at most the shorter set, so sets that lie
-    further apart than neighbouring partitions are never intersected.
+    further apart than neighbouring partitions are never intersected.  With a
+    ``least`` of 0 every likeness is exact.
     """
-    partition = lambda s: F.floor(F.log(F.greatest(F.size(s), F.lit(1))) / math.log(1 / least))
     common = F.size(F.array_intersect(a, b))
     score = common / (F.size(a) + F.size(b) - common)
+    apart = (F.get(a, F.size(a) - 1) < F.get(b, F.lit(0))) | (F.get(b, F.size(b) - 1) < F.get(a, F.lit(0)))  # ascending sets that don't reach each other
+    if least:
+        partition = lambda s: F.floor(F.log(F.greatest(F.size(s), F.lit(1))) / math.log(1 / least))
+        apart |= F.abs(partition(a) - partition(b)) > 1
     return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
-            .when((F.size(a) == 0) | (F.size(b) == 0) | (F.abs(partition(a) - partition(b)) > 1), 0.0)
+            .when((F.size(a) == 0) | (F.size(b) == 0) | apart, 0.0)
             .otherwise(F.when(score >= least, score).otherwise(0.0)))
 
 

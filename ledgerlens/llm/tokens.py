@@ -27,8 +27,8 @@ class WordTokenizer(dict):
     """Encodes texts with a ``tokenizers`` file; the dict maps words to their ids as bytes.
 
     ``max_words`` bounds the cache: a full cache is emptied and filled anew,
-    which costs time but never changes an id.  Special tokens' strings in a
-    text are ordinary text.
+    which costs time but never changes an id.  A text that spells a special token
+    gets that token's id, as from the tokenizer itself.
     """
 
     def __init__(self, file: str, max_words: int = 1_500_000):
@@ -37,8 +37,8 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(file)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._alphabet = _byte_alphabet()
         self._max_words = max_words
 
@@ -69,7 +69,7 @@ class WordTokenizer(dict):
         """The ids of ``text`` (None: no ids) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if text[-1] == " " or _SPACE_RUN.search(text):
+        if text[-1] == " " or _SPACE_RUN.search(text) or any(token in text for token in self._special):
             return self.whole(text)
         if len(self) > self._max_words:
             self.clear()

@@ -25,10 +25,11 @@ def test_chains_follow_common_words_only(spark):
 def test_likeness_is_jaccard_from_the_least_on(spark):
     sets = [[], [1], [1, 2, 3], [2, 3, 4], list(range(20)), list(range(300)), list(range(290, 600))]
     rows = spark.createDataFrame([(a, b) for a in sets for b in sets], "a array<int>, b array<int>")
-    for r in rows.withColumn("x", likeness(F.col("a"), F.col("b"))).collect():
+    rows = rows.withColumns({"x": likeness(F.col("a"), F.col("b")), "exact": likeness(F.col("a"), F.col("b"), least=0)})
+    for r in rows.collect():
         a, b = set(r.a), set(r.b)
         score = len(a & b) / len(a | b) if a | b else 1.0
-        assert r.x == (score if score >= .1 else 0)
+        assert r.x == (score if score >= .1 else 0) and r.exact == score
 
 
 def test_next_document_across_buckets(spark):
