@@ -71,10 +71,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs")
-    root = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))  # the setting itself can't change any more
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
