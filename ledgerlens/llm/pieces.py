@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+_NONE, _FRESH = -1, -2  # in place of a last piece: none found yet; nothing before it that merges with what follows
 #: Bytes that a worker's caches of words and of neighbours may take, a third of it for neighbours.
 _CACHE_BYTES = 96 << 20
 #: Bytes of text, or of ids, that are worked on at a time.
@@ -39,6 +40,34 @@ def _spellings(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]:
     return {i: bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).encode() for i in ids}
 
 
+def _word_pattern(pieces: list[str]) -> re.Pattern:
+    """Words with the spaces before them; letters apart from other characters, if no piece has both."""
+    letter = re.compile(r"[^\W\d_]")
+    pieces = [t for t in (piece.strip(SPACE) for piece in pieces) if len(t) > 1]
+    beside = "".join({c for t in pieces if not all(map(letter.match, t)) for c in t if letter.match(c)})  # such as a superscript 2
+    other = re.compile(rf"[^\w{SPACE}]|[\d_{re.escape(beside)}]")
+    if len(beside) > 100 or any(len({bool(other.match(c)) for c in t}) > 1 for t in pieces):
+        return _WORD
+    return re.compile(rf"{SPACE}*[^\W\d_{re.escape(beside)}]+|{SPACE}*(?:{other.pattern})+|{SPACE}+$")
+
+
+class _Words(dict):
+    """Ids of words; when they take ``most`` bytes, the dict starts anew and keeps the former one behind it."""
+
+    def __init__(self, encode: Callable[[str], list[int]], most: int):
+        super().__init__()
+        self._encode, self._most, self._room = encode, most, most
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        if self._room < 0:
+            self._older, self._room = dict(self), self._most
+            self.clear()
+        ids = self[word] = self._older.get(word) or array("i", self._encode(word)).tobytes()
+        self._room -= 150 + 2 * len(word) + len(ids)
+        return ids
+
+
 class PieceCodec:
     """Encodes texts with a byte-pair model file; caches of words and neighbours are bounded in bytes."""
 
@@ -60,10 +89,10 @@ class PieceCodec:
         self._automaton.make_automaton()
         runs = sorted(len(t) for t in self._id if t.strip(SPACE) == "")
         self._next_run = {self._id[SPACE * n]: longer for n, longer in zip(runs, [*runs[1:], float("inf")])}
-        self._words: dict[str, bytes] = {}
-        self._older_words: dict[str, bytes] = {}  # what was known when the cache was last full
+        self._word_of = _word_pattern(list(self._id))
         self._neighbours: dict[int, bool] = {}
-        self._part = self._room = cache_bytes // 3
+        self._most_neighbours = cache_bytes // 3 // 120
+        self._words = _Words(self._word, cache_bytes // 3)
 
     def _build(self, i: int) -> None:
         """Find the merge that makes piece ``i``, and from it what stands at the piece's edges meanwhile."""
@@ -88,35 +117,40 @@ class PieceCodec:
 
     def _joined(self, a: int, b: int) -> bool:
         """Whether ``b`` follows ``a`` once all merges are done."""
+        if len(self._neighbours) > self._most_neighbours:
+            self._neighbours.clear()
         if a in self._next_run and b in self._next_run:  # runs of spaces are merged last, the longest first
-            return self._next_run[a] > len(self._text[a]) + len(self._text[b])
-        pair = a << 32 | b
-        known = self._neighbours.get(pair)
-        if known is None:
-            if len(self._neighbours) * 120 > self._part:
-                self._neighbours.clear()
-            known = self._neighbours[pair] = self._stands(a, b)
-        return known
+            found = self._next_run[a] > len(self._text[a]) + len(self._text[b])
+        else:
+            found = self._stands(a, b)
+        self._neighbours[a << 32 | b] = found
+        return found
 
     def _word(self, word: str) -> list[int]:
         """Ids of a word with the spaces before it."""
-        n = len(word)
-        best: list[tuple[int, int] | None] = [None] * (n + 1)  # last piece of the text up to here, and where it starts
-        fresh = [True] + [False] * n  # nothing before a text's start or an unknown character merges with what follows
-        at = 0
+        n, at, known = len(word), 0, self._neighbours.get
+        last, begin = [_FRESH] + [_NONE] * n, [0] * (n + 1)  # the last piece of the text up to here, and where it starts
         for end, (i, length) in self._automaton.iter(word):
             while at < end:  # no piece ended at the characters in between: they are spelled in bytes
                 at += 1
-                if best[at] is None:
-                    fresh[at] = True
-            start = end + 1 - length
-            if best[end + 1] is None and (fresh[start] or best[start] and self._joined(best[start][0], i)):
-                best[end + 1] = (i, start)
+                if last[at] == _NONE:
+                    last[at] = _FRESH
+            if last[end + 1] == _NONE:
+                start = end + 1 - length
+                before = last[start]
+                if before >= 0:
+                    joined = known(before << 32 | i)
+                    if joined is None:
+                        joined = self._joined(before, i)
+                else:
+                    joined = before == _FRESH
+                if joined:
+                    last[end + 1], begin[end + 1] = i, start
         ids: list[int] = []
         while n:
-            if best[n]:
-                i, n = best[n]
-                ids.append(i)
+            if last[n] >= 0:
+                ids.append(last[n])
+                n = begin[n]
             else:
                 ids += [self._byte[b] for b in reversed(word[n - 1].encode())]
                 n -= 1
@@ -124,18 +158,8 @@ class PieceCodec:
 
     def encode(self, text: str | None) -> array:
         """The ids of ``text``; None and empty texts have none."""
-        words = self._words
-        spelled = []
-        for word in _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            known = words.get(word)
-            if known is None:
-                if self._room < 0:
-                    self._older_words, self._words, self._room = words, {}, self._part
-                    words = self._words
-                known = words[word] = self._older_words.get(word) or array("i", self._word(word)).tobytes()
-                self._room -= 150 + 2 * len(word) + len(known)
-            spelled.append(known)
-        return array("i", b"".join(spelled))
+        words = self._word_of.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return array("i", b"".join(map(self._words.__getitem__, words)))
 
 
 @lru_cache(1)
