@@ -1,12 +1,12 @@
 """Toxicity of documents by how well they compress.
 
-Text compresses better with a dictionary that holds its words.  One dictionary
-is built from ordinary documents: their frequent words.  The other is built from
-toxic documents: the word beginnings that are typical of them, and then the same
-frequent words, so that these make no difference.  Every text is cut into short windows, and each is compressed
-with both: the bytes that the toxic dictionary saves are its evidence.  A
-logistic curve over a document's windows, calibrated on the labelled documents,
-turns that into a score from 0 to 1.
+Text compresses better with a dictionary that holds its words.  One dictionary is
+trained on ordinary documents and holds their frequent words.  The other is trained
+on toxic documents: it holds the beginnings of words that are typical of them, and
+then the same frequent words, so that these make no difference.  Every text is cut into short windows, and each is compressed with both:
+the bytes that the toxic dictionary saves are its evidence.  A logistic curve over a
+document's windows, calibrated on the labelled documents, turns that into a score
+from 0 to 1.
 """
 
 from __future__ import annotations
@@ -15,18 +15,21 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import accumulate, chain, takewhile
 from math import log
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ledgerlens.llm.words import run_hashes, word_hashes
+
 WINDOW, OVERLAP, LEVEL = 48, 12, 5
+#: Bytes of typical beginnings in the toxic dictionary, and of frequent words in both.
+TOXIC_BYTES, ORDINARY_BYTES = 4000, 6000
 #: Goes before each window: without something that always compresses, short windows are often stored as they are.
 _LEAD = b" " * 24
 
@@ -35,35 +38,66 @@ def _words(text: str) -> set[bytes]:
     return {w.strip(b".,;:!?") for w in text.lower().encode().split()}
 
 
-def _beginnings(text: str) -> set[bytes]:
-    return {w[:k] for w in _words(text) for k in range(4, 13)}
-
+def _without_copies(texts: list[str], sketch: int = 8) -> list[str]:
+    """Texts but for those that share most of their 5-word runs with one before: copies would make any word look typical.
 
-def _without_copies(texts: list[str]) -> list[str]:
-    """Texts that share none of a few words, chosen by hash, with one before: copies would make any word look typical."""
-    seen: set[int] = set()
+    Likeness is judged by the runs with the ``sketch`` smallest hashes, each of
+    which stands for the first text that has it.
+    """
+    hashes, first = word_hashes(pa.array(texts, pa.string()))
+    holder: dict[int, int] = {}
     kept = []
-    for text in texts:
-        some = sorted(crc32(w) for w in _words(text) if len(w) >= 7)[:3]
-        if some and seen.isdisjoint(some):
-            kept.append(text)
-        seen.update(some)
+    for i, (start, end) in enumerate(zip(first, first[1:])):
+        runs = np.unique(run_hashes(hashes[start:end], min(5, max(1, end - start))))[:sketch].tolist()
+        shared = Counter(holder[run] for run in runs if run in holder)
+        if not shared or 2 * max(shared.values()) <= len(runs):
+            kept.append(texts[i])
+        for run in runs:
+            holder.setdefault(run, i)
     return kept
 
 
-def _typical(own: Counter, n_own: int, other: Counter, n_other: int, share: float = 0.03, odds: float = 10, most: int = 24) -> bytes:
-    """The ``most`` frequent beginnings in a ``share`` of ``own`` documents that chance doesn't explain, the most frequent last.
+def _typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]:
+    """Beginnings of words that toxic texts have more often than chance explains, the most telling first.
 
-    ``odds`` is the least log-likelihood ratio against equal frequency in both kinds.
+    A beginning counts when its log-likelihood ratio, against equal frequency in both
+    kinds, is higher than that of the luckiest of as many beginnings without meaning.
     """
-    expected = n_own / (n_own + n_other)
+    beginnings = lambda word: [word[:k] for k in range(4, 13) if k <= len(word)]
+    own = Counter(chain.from_iterable({b for w in words for b in beginnings(w)} for words in toxic))
+    own = {b: n for b, n in own.items() if n > 2}
+    known: dict[bytes, list[bytes]] = {}
+    other: Counter = Counter()
+    for words in ordinary:
+        for w in words:
+            if w not in known:
+                known[w] = [b for b in beginnings(w) if b in own]
+        other.update({b for w in words for b in known[w]})
+    expected = len(toxic) / (len(toxic) + len(ordinary))
 
     def ratio(n: int, m: int) -> float:
-        return n * log(n / (n + m) / expected) + (m * log(m / (n + m) / (1 - expected)) if m else 0)
+        share = n / (n + m)
+        return 0 if share <= expected else n * log(share / expected) + (m * log((1 - share) / (1 - expected)) if m else 0)
+
+    rated = {b: ratio(n, other[b]) for b, n in own.items()}
+    found: list[bytes] = []
+    for b in sorted((b for b in rated if rated[b] > log(len(own)) + 3), key=lambda b: (-rated[b], -len(b), b)):
+        if not any(b.startswith(x) or x.startswith(b) for x in found):
+            found.append(b)
+    return found
+
+
+def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary: as much as fits, with what tells most or is most frequent at the end."""
+    bad, good = ([_words(t) for t in texts] for texts in (toxic, ordinary))
+
+    def joined(best_first: list[bytes], most_bytes: int) -> bytes:
+        fitting = takewhile(lambda x: x[1] <= most_bytes, zip(best_first, accumulate(len(w) + 1 for w in best_first)))
+        return b" ".join([w for w, _ in fitting][::-1])
 
-    often = sorted((n, w) for w, n in own.items() if n >= share * n_own and n > 4 * other[w] * n_own / n_other and ratio(n, other[w]) >= odds)
-    longest = [w for n, w in often if not any(m >= 0.8 * n and v != w and v.startswith(w) for m, v in often)]
-    return b" ".join(longest[-most:])
+    counts = Counter(chain.from_iterable(good))
+    usual = joined(sorted(counts, key=lambda w: (-counts[w], w)), ORDINARY_BYTES)
+    return joined(_typical(bad, good) if bad and good else [], TOXIC_BYTES) + b" " + usual, usual
 
 
 @dataclass
@@ -106,11 +140,7 @@ class ToxicityModel:
 def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Build the dictionaries from labelled texts and calibrate the curve on them; without toxic ones every score is low."""
     toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
-    bad, good = (Counter(chain.from_iterable(map(_beginnings, x))) for x in (toxic, ordinary))
-    usual = Counter(chain.from_iterable(map(_words, ordinary)))
-    frequent = b" ".join(w for n, w in sorted((n, w) for w, n in usual.items() if n >= 0.03 * len(ordinary)))[-4000:]
-    typical = _typical(bad, max(1, len(toxic)), good, max(1, len(ordinary)))
-    model = ToxicityModel(typical + b" " + frequent, frequent,
+    model = ToxicityModel(*_dictionaries(toxic, ordinary),
                           np.zeros(7), np.ones(7), np.array([-3.0] + [0.0] * 7))
     if not toxic or not ordinary:
         return model
@@ -125,18 +155,20 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_bytes: int = 32 << 20) -> ToxicityModel:
     """Fit a model on ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark.
 
-    At most ``max_docs`` toxic and four times as many ordinary documents are used,
-    chosen by a hash of their ids, and ``max_chars`` of each; rows without an id,
-    a label or a text teach nothing.
+    The sample is bounded: at most ``max_docs`` toxic and four times as many ordinary
+    documents, chosen by a hash of their ids, as long as the texts of a kind add up to
+    ``max_bytes``.  Texts are read whole; rows without an id, a label or a text teach
+    nothing.
     """
     named = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
     chosen = [named.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, max_docs), (0, 4 * max_docs))]
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.left("text", F.lit(max_chars)).alias("text"))
-             .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").where("text is not null"))  # 5 * max_docs ids
-    rows = sorted((r["doc_id"], r["toxic"], r["text"]) for r in texts.collect())
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
+             .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id"))  # 5 * max_docs ids
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
+    rows = sorted((r["doc_id"], r["toxic"], r["text"]) for r in texts.withColumn("size", size).where(F.col("size") <= max_bytes).collect())
     return fit([t for _, k, t in rows if k], [t for _, k, t in rows if not k])
 
 

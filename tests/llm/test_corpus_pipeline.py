@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline as pipeline
+from pyspark.sql import functions as F
+
 from ledgerlens.llm.secret_ownership import mask_secrets
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,6 +45,34 @@ def test_one_of_many_exact_copies_survives(spark):
     assert kept == {0: text} | {100 + i: f"text number {i} of several" for i in range(9)}
 
 
+def test_one_of_many_near_copies_survives_whole(spark):
+    rng = random.Random(3)
+    sentence = lambda: " ".join(f"w{rng.randrange(99_999)}" for _ in range(12))
+    base, rows = [sentence() for _ in range(40)], []
+    for i in range(30):  # each with one line of its own
+        copy = list(base)
+        copy[rng.randrange(40)] = sentence()
+        rows.append((i, "\n".join([*copy, "menu"]), "a"))
+    rows += [(100 + i, "\n".join([sentence() for _ in range(5)] + ["menu"]), "b") for i in range(12)]
+    docs = documents(spark, rows).repartition(5)
+    kept = {r.doc_id: r.text for r in pipeline.drop_near_duplicates(spark, pipeline.drop_common_lines(spark, docs, ""), "").collect()}
+    assert kept == {i: t.removesuffix("\nmenu") for i, t, _ in rows if i == 0 or i >= 100}
+
+
+def test_columns_named_like_those_of_the_operators(spark, sf001):
+    names = ["toxicity", "n_lines", "n_dropped", "row_id", "shared_id", "first_text", "component_id", "hidden", "holder", "row", "doc", "chunk", "owner"]
+    docs = documents(spark, [(i, f"text number {i} of several\nmenu", "a") for i in range(12)]).select("*", *(F.lit(f"own {n}").alias(n) for n in names))
+    for empty in (False, True):
+        rows = docs.limit(0) if empty else docs
+        for _, stage in pipeline.STAGES[:4]:
+            rows = stage(spark, rows, sf001)
+            assert rows.columns == docs.columns
+            found = rows.select(names).distinct().collect()
+            assert [tuple(r) for r in found] == ([] if empty else [tuple(f"own {n}" for n in names)])
+        assert rows.count() == (0 if empty else 12)
+        assert pipeline.pack_sequences(spark, rows, sf001).count() == (0 if empty else 12)
+
+
 def test_secrets_of_rows_without_an_id_are_masked(spark):
     key = "AKIA" + "Q1W2E3R4T5Y6U7I8"
     got = mask_secrets(documents(spark, [(None, f"my {key}", "a"), (None, "nothing", "a"), (1, None, "a")])).collect()

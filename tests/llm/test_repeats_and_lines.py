@@ -100,7 +100,8 @@ def test_copies_count_once_if_asked(spark, chunk_docs):
     made = list({"\n".join(rng.choices([f"line {i}" for i in range(40)], k=rng.randint(1, 5))) for _ in range(90)})
     expected = line_counts(dict(enumerate(made)), 10)
     docs = spark.createDataFrame([(i + 1000 * k, t) for i, t in enumerate(made) for k in range(1 + i % 12)], "doc_id long, text string")
-    got = drop_frequent_lines(docs.repartition(5), 10, chunk_docs=chunk_docs, count_copies=False).collect()
+    docs = docs.selectExpr("*", "xxhash64(text) as whole")
+    got = drop_frequent_lines(docs.repartition(5), 10, chunk_docs=chunk_docs, holder="whole").collect()
     assert len(got) == docs.count() and all((r.n_lines, r.n_dropped, r.text) == expected[r.doc_id % 1000] for r in got)
 
 
