@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.compression_toxicity import score_toxicity, train_toxicity
-from ledgerlens.llm.frequent_lines import drop_frequent_lines
-from ledgerlens.llm.gap_packing import pack_pieces, token_pieces
+from ledgerlens.llm.frequent_lines import drop_frequent_lines, line_holders
+from ledgerlens.llm.gap_packing import count_pieces, pack_pieces, token_pieces
 from ledgerlens.llm.secret_ownership import mask_secrets
 from ledgerlens.llm.shingle_tiles import shingle_groups
 from ledgerlens.llm.spot_signatures import SMALL_ROWS
@@ -26,12 +26,23 @@ from ledgerlens.session import materialize, new_run_dir
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs`` from ``changed``, with ``n_chars`` of the new texts."""
+    """The columns of ``docs``, with the texts of ``changed`` and their ``n_chars``."""
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
 
 
+def _alone(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and, in ``row``, the other columns of ``docs``, where no operator can mistake them for its own."""
+    rest = [name for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("row"))
+
+
+def _together(docs: DataFrame, alone: DataFrame) -> DataFrame:
+    """The rows of ``alone`` with the columns of ``docs``."""
+    return _like(docs, alone.select("doc_id", "text", *(F.col("row")[name].alias(name) for name in docs.columns if name not in ("doc_id", "text"))))
+
+
 def _with_row_id(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``row_id`` for each pair of id and text: the id itself, or a large hash for further texts under it."""
     doc_id, text = F.col("doc_id").cast("long"), F.xxhash64("text")
@@ -47,16 +58,17 @@ def _with_row_id(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that look toxic to a model fitted on the table ``labels``."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return _together(docs, score_toxicity(_alone(docs), model).where("toxicity < 0.5"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that at least 10 different texts share from all documents.
+    """Remove lines that at least 10 unrelated documents share from all documents.
 
-    Exact copies count once: otherwise a text with 10 copies would lose all its
-    lines, and no copy would be left to keep.
+    Copies and near copies of a document count once.  Otherwise they would make each
+    other's lines frequent, and the one that the next stage keeps would have lost
+    what they have in common.
     """
-    return _like(docs, drop_frequent_lines(docs, count_copies=False))
+    return _together(docs, drop_frequent_lines(line_holders(_alone(docs), "holder"), holder="holder"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +77,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Different texts under one id are separate documents: all but one of them
     come after the others in this order.  Rows without an id all stay.
     """
-    known = _with_row_id(docs.where("doc_id is not null"))
+    known = _with_row_id(_alone(docs.where("doc_id is not null")))
     copies = (shingle_groups(known.select(F.col("row_id").alias("doc_id"), "text"))
               .where("doc_id <> component_id").select(F.col("doc_id").alias("row_id")).distinct())
     kept = known.join(copies, "row_id", "left_anti").dropDuplicates(["row_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    return _together(docs, kept).unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +92,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 1024."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(token_pieces(docs, tokenizer), docs.count())
+    return pack_pieces(token_pieces(docs, tokenizer), count_pieces(docs))
 
 
 STAGES = [
