@@ -57,23 +57,22 @@ def _without_copies(texts: list[str], sketch: int = 8) -> list[str]:
     return kept
 
 
-def _typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]:
-    """Beginnings of words that toxic texts have more often than chance explains, the most telling first.
+def _shared_beginnings(texts: list[str]) -> dict[bytes, int]:
+    """Beginnings of 4 to 12 bytes that words of three texts or more have, with the number of texts."""
+    words, found = [_words(text) for text in texts], {}
+    for k in range(4, 13):  # a longer beginning is no more frequent than a shorter one
+        count = Counter(chain.from_iterable({w[:k] for w in own if len(w) >= k and (k == 4 or w[:k - 1] in found)} for own in words))
+        found |= {b: n for b, n in count.items() if n > 2}
+    return found
+
+
+def _typical(own: dict[bytes, int], n_own: int, other: Counter, n_other: int) -> list[bytes]:
+    """Beginnings that toxic texts have more often than chance explains, the most telling first.
 
     A beginning counts when its log-likelihood ratio, against equal frequency in both
     kinds, is higher than that of the luckiest of as many beginnings without meaning.
     """
-    beginnings = lambda word: [word[:k] for k in range(4, 13) if k <= len(word)]
-    own = Counter(chain.from_iterable({b for w in words for b in beginnings(w)} for words in toxic))
-    own = {b: n for b, n in own.items() if n > 2}
-    known: dict[bytes, list[bytes]] = {}
-    other: Counter = Counter()
-    for words in ordinary:
-        for w in words:
-            if w not in known:
-                known[w] = [b for b in beginnings(w) if b in own]
-        other.update({b for w in words for b in known[w]})
-    expected = len(toxic) / (len(toxic) + len(ordinary))
+    expected = n_own / max(1, n_own + n_other)
 
     def ratio(n: int, m: int) -> float:
         share = n / (n + m)
@@ -89,15 +88,18 @@ def _typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]
 
 def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     """The toxic and the ordinary dictionary: as much as fits, with what tells most or is most frequent at the end."""
-    bad, good = ([_words(t) for t in texts] for texts in (toxic, ordinary))
+    own, other, counts = _shared_beginnings(toxic), Counter(), Counter()
+    for text in ordinary:
+        words = _words(text)
+        counts.update(words)
+        other.update({w[:k] for w in words if w[:4] in own for k in range(4, min(12, len(w)) + 1) if w[:k] in own})
 
     def joined(best_first: list[bytes], most_bytes: int) -> bytes:
         fitting = takewhile(lambda x: x[1] <= most_bytes, zip(best_first, accumulate(len(w) + 1 for w in best_first)))
         return b" ".join([w for w, _ in fitting][::-1])
 
-    counts = Counter(chain.from_iterable(good))
     usual = joined(sorted(counts, key=lambda w: (-counts[w], w)), ORDINARY_BYTES)
-    return joined(_typical(bad, good) if bad and good else [], TOXIC_BYTES) + b" " + usual, usual
+    return joined(_typical(own, len(toxic), other, len(ordinary)), TOXIC_BYTES) + b" " + usual, usual
 
 
 @dataclass
