@@ -162,15 +162,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max
 
     The sample is bounded: at most ``max_docs`` toxic and four times as many ordinary
     documents, chosen by a hash of their ids, as long as the texts of a kind add up to
-    ``max_bytes``.  Texts are read whole; rows without an id, a label or a text teach
+    ``max_bytes``, a sixteenth of it for each sixteenth of the ids.  Texts are read whole; rows without an id, a label or a text teach
     nothing.
     """
     named = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
     chosen = [named.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, max_docs), (0, 4 * max_docs))]
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
              .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id"))  # 5 * max_docs ids
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
-    rows = sorted((r["doc_id"], r["toxic"], r["text"]) for r in texts.withColumn("size", size).where(F.col("size") <= max_bytes).collect())
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(16))
+    size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic", part).orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
+    rows = sorted((r["doc_id"], r["toxic"], r["text"]) for r in texts.withColumn("size", size).where(F.col("size") <= max_bytes // 16).collect())
     return fit([t for _, k, t in rows if k], [t for _, k, t in rows if not k])
 
 

@@ -91,9 +91,10 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
                           .mapInArrow(_scan, f"row long, doc_id long, owner string, repository string, spans {kind}"))
     each = scanned.select("row", "owner", "repository", F.explode("spans").alias("span")).select("row", "owner", "repository", "span.*")
     # Copies of one value are merged before they meet, so an example that is everywhere is no hot key.
-    held = (each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-            .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-            .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    # The result is stored, so that Spark can split the join where it has very many.
+    held = materialize(each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
+                       .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+                       .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     known = each.join(held, "value").where((F.col("kind") < 3) | (F.col("owners") < example_owners))
     spans = known.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "kind", "end", "owners", "repositories", "value"))).alias("spans"))

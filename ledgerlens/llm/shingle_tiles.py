@@ -182,7 +182,8 @@ def shingle_groups(docs: DataFrame, length: int = 5, alike: tuple[int, int] = (8
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, pa.int64()) for c in (map(len, sets), x, y))], ["doc_id", "n_shingles", "x", "y"])
 
     known = materialize(texts.mapInArrow(sizes, "doc_id long, n_shingles long, x long, y long").where("doc_id is not null"))
-    first = known.groupBy("n_shingles", "x", "y").agg(F.min("doc_id").alias("same"), F.count("*").alias("copies"))
+    # Stored, so that Spark can split the join where one text has very many copies.
+    first = materialize(known.groupBy("n_shingles", "x", "y").agg(F.min("doc_id").alias("same")))
     sets = materialize(known.join(first, ["n_shingles", "x", "y"])
                        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).otherwise(F.col("doc_id")).alias("same")))
     clusters = components(texts.mapInArrow(candidates, NOTE_SQL).groupBy("shard").applyInArrow(_meet, "a long, b long"))
