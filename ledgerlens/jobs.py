@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "ledger_transaction_balance": lc.transaction_balance,
     "ledger_quality_report": lc.quality_report,
     "ledger_late_corrections": lc.late_corrections,
+    "ledger_open_receivables": lc.open_receivables,
     # Gateway reports and export loading.
     "gateway_duplicate_rows": gw.duplicate_rows,
     "gateway_fee_rate_monthly": gw.fee_rate_monthly,
@@ -63,6 +64,8 @@ JOBS: dict[str, Job] = {
     "gateway_refund_chargeback_monthly": gw.refund_chargeback_monthly,
     "gateway_batch_totals": gw.batch_totals,
     "gateway_gross_quantiles": gw.gross_quantiles,
+    "gateway_chargeback_booking": gw.chargeback_booking,
+    "gateway_fee_tariff_audit": gw.fee_tariff_audit,
     "settlement_hot_references": gw.hot_references,
     "settlement_csv_ingest": sl.csv_ingest,
     "settlement_merge_upsert": sl.merge_upsert_job,

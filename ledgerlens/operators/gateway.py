@@ -7,10 +7,10 @@ on one row per event, the copy from the greatest batch, then source file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import month_start, to_decimal38
+from ledgerlens.functions.expressions import month_start, normalize_ref, to_decimal38
 
 EVENT_COLUMNS = ("psp_reference", "order_ref", "record_type", "currency", "gross", "fee",
                  "net", "booking_time", "batch_number", "source_file")
@@ -133,3 +133,51 @@ def hot_references(settlements: DataFrame, min_share: float = 0.01) -> DataFrame
     n = total.scalar()
     return (counts.withColumn("share", F.col("rows").cast("double") / n.cast("double"))
             .where(F.col("share") >= F.lit(min_share)))
+
+
+def fee_tariffs(events: DataFrame) -> DataFrame:
+    """Each currency's tariff, a ``percentage`` of gross and a ``fixed_fee``: the pair that explains most fees.
+
+    Percentages go from 0 to 10 in tenths.  Each leaves one fixed fee that would
+    explain an event's fee, so pairs are counted, not searched for.  Events with the
+    same amounts are merged first.
+    """
+    amounts = events.groupBy("currency", "gross", "fee").agg(F.count("*").alias("n"))
+    tenths = F.explode(F.sequence(F.lit(0), F.lit(100)))
+    tried = amounts.select("*", tenths.alias("tenths")).withColumn("percentage", (F.col("tenths") / 10).cast("decimal(3,1)"))
+    pairs = (tried.withColumn("fixed_fee", to_decimal38(F.col("fee") - _proportional_fee()))
+             .groupBy("currency", "percentage", "fixed_fee").agg(F.sum("n").alias("n")))
+    best = pairs.groupBy("currency").agg(F.min(F.struct((-F.col("n")).alias("n"), "percentage", "fixed_fee")).alias("best"))
+    return best.select("currency", "best.percentage", "best.fixed_fee")
+
+
+def _proportional_fee() -> Column:
+    """``percentage`` of ``gross`` in whole cents, halves away from zero."""
+    return F.round(F.col("gross") * F.col("percentage") / 100, 2)
+
+
+def off_tariff_events(events: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Events whose fee is more than a cent away from their currency's tariff."""
+    expected = to_decimal38(_proportional_fee() + F.col("fixed_fee"))
+    rows = events.join(tariffs, "currency").withColumn("expected_fee", expected)
+    rows = rows.withColumn("overcharge", to_decimal38(F.col("fee") - F.col("expected_fee"))).where(F.abs("overcharge") > F.lit("0.01").cast("decimal(3,2)"))
+    return rows.select("psp_reference", "order_ref", "currency", "gross", "fee", "percentage", "fixed_fee", "expected_fee", "overcharge")
+
+
+def chargeback_booking(settlements: DataFrame, adjustments: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each order's chargebacks at the gateway beside the losses that the ledger has booked for them."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    events = (latest_per_reference(settlements).where(F.col("record_type") == "Chargeback")
+              .groupBy(normalize_ref(F.col("order_ref")).alias("order_ref"))
+              .agg(F.count("*").alias("chargebacks"), to_decimal38(F.sum(F.abs("gross"))).alias("charged_back")))
+    losses = accounts.where(F.col("full_name") == "Chargeback Losses").select("account_id")
+    booked = (adjustments.select("adjustment_id", "line_id", "order_ref", "account_id", "amount_foreign").join(losses, "account_id")
+              .dropDuplicates(["adjustment_id", "line_id"]).groupBy(normalize_ref(F.col("order_ref")).alias("booked_ref"))
+              .agg(to_decimal38(F.sum("amount_foreign")).alias("booked_loss")))
+    both = events.join(booked, F.col("order_ref").eqNullSafe(F.col("booked_ref")), "full").select(
+        F.coalesce("order_ref", "booked_ref").alias("order_ref"), F.coalesce("chargebacks", F.lit(0)).alias("chargebacks"),
+        F.coalesce("charged_back", zero).alias("charged_back"), F.coalesce("booked_loss", zero).alias("booked_loss"))
+    both = both.withColumn("open_amount", to_decimal38(F.col("charged_back") - F.col("booked_loss")))
+    status = (F.when(F.col("order_ref").isNull(), "no_reference").when(F.col("chargebacks") == 0, "no_chargeback")
+              .when(F.col("booked_loss") == 0, "not_booked").when(F.col("open_amount") == 0, "booked").otherwise("differs"))
+    return both.withColumn("status", status)

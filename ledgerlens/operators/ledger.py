@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,17 @@ def quality_report(transactions: DataFrame, lines: DataFrame, accounts: DataFram
             .unionByName(rule_rows(tx_counts, LEDGER_RULES[5:8]))
             .unionByName(rule_rows(unbalanced, LEDGER_RULES[8:]))
             .select("rule", F.col("rows").cast("bigint").alias("rows")))
+
+
+def open_receivables(transactions: DataFrame, lines: DataFrame, accounts: DataFrame, currencies: DataFrame, as_of: dt.date) -> DataFrame:
+    """Orders whose receivable postings up to ``as_of`` don't cancel out: owed if positive, overpaid if negative."""
+    heads = transactions.where(F.col("order_ref").isNotNull() & (F.col("tran_date") <= F.lit(as_of)))
+    receivable = accounts.where(F.col("account_type") == "AcctRec").select("account_id")
+    amounts = (distinct_lines(lines.select("transaction_id", "line_id", "account_id", "amount_foreign")).join(receivable, "account_id")
+               .groupBy("transaction_id").agg(F.sum("amount_foreign").alias("amount")))
+    orders = (heads.join(amounts, "transaction_id", "left").join(currencies.select("currency_id", "symbol"), "currency_id", "left")
+              .groupBy("order_ref").agg(F.min("symbol").alias("low"), F.max("symbol").alias("high"), to_decimal38(F.sum("amount")).alias("balance"),
+                                        F.min("tran_date").alias("open_since")))
+    return orders.where("balance <> 0").select(
+        "order_ref", F.when(F.col("low") == F.col("high"), F.col("low")).alias("currency"), "balance", "open_since",
+        F.datediff(F.lit(as_of), "open_since").alias("age_days"))

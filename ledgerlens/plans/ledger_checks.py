@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import ledger as lg
@@ -28,3 +30,9 @@ def quality_report(spark: SparkSession, tables_dir: str, target: str | None = No
 def late_corrections(spark: SparkSession, tables_dir: str, close_days: int = 5) -> DataFrame:
     """Transactions changed after their month was closed."""
     return lg.late_corrections(Tables(spark, tables_dir).ledger_transactions, close_days)
+
+
+def open_receivables(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2019, 12, 31)) -> DataFrame:
+    """Orders that are not fully paid, or overpaid, at a closing date, with their age."""
+    t = Tables(spark, tables_dir)
+    return lg.open_receivables(t.ledger_transactions, t.ledger_lines, t.ledger_accounts, t.ledger_currencies, as_of)

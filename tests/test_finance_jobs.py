@@ -10,6 +10,7 @@ import pytest
 
 from ledgerlens.operators.corrections import correction_entries
 from ledgerlens.operators.fx import exchange_gains
+from ledgerlens.operators.gateway import fee_tariffs, off_tariff_events
 from ledgerlens.operators.open_payments import unreferenced_matches
 from ledgerlens.operators.revenue import revenue_bridge
 from ledgerlens.plans import reconciliation
@@ -150,3 +151,14 @@ def test_bridge_of_one_country(spark):
         table(spark, "shop_countries", [(1, "Home", "US")]), table(spark, "shop_products", [(i, "p", "f") for i in (10, 11, 12)]), filled).collect()
     # 110 USD; 30 pieces instead of 20: 165; of which fewer dear ones: 100*5/10 + 10*25/10 = 75; at new prices: 100*120/200 + 10*50/20 = 85; at new rates: 170.
     assert [tuple(r) for r in found] == [("Home", 110.0, 177.0, 67.0, 55.0, -90.0, 10.0, 85.0, 7.0)]
+
+
+def test_tariff_that_explains_most_fees(spark):
+    """2 % and 10 cents, but for one overcharged payment and one that is a cent off."""
+    grosses = [D("10.25"), D("-10.25"), D("99.99"), D("37.10"), D("5.00"), D("60.00"), D("12.00")]
+    events = [(f"p{i}", "A", "Settled", "EUR", g, (g * 2 / 100).quantize(D("0.01"), "ROUND_HALF_UP") + D("0.10"), D(0), noon(0), 1, "f") for i, g in enumerate(grosses)]
+    events += [("over", "A", "Settled", "EUR", D(100), D("3.10"), D(0), noon(0), 1, "f"), ("cent", "A", "Settled", "EUR", D(100), D("2.11"), D(0), noon(0), 1, "f")]
+    rows = table(spark, "gateway_settlements", events)
+    tariffs = fee_tariffs(rows)
+    assert [tuple(r) for r in tariffs.collect()] == [("EUR", D("2.0"), D("0.10"))]
+    assert [(r.psp_reference, r.expected_fee, r.overcharge) for r in off_tariff_events(rows, tariffs).collect()] == [("over", D("2.10"), D("1.00"))]
