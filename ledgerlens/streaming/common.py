@@ -9,7 +9,9 @@ records which input files each batch id covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -30,6 +32,25 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
+def write_dated(df: DataFrame, root: str, batch_id: int, day: str) -> None:
+    """Like :func:`write_batch`, with a folder for each month of the column ``day``.
+
+    Later batches then open only the months they need; see :func:`days_after`.
+    """
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    df.withColumn("month", month).write.mode("overwrite").partitionBy("month").parquet(f"{root}/batch_id={batch_id}")
+
+
+def days_after(day: str, low: dt.date | None, high: dt.date | None) -> Column:
+    """Rows of :func:`write_dated` with ``low < day <= high``; None leaves a side open."""
+    found = F.lit(True)
+    if low is not None:
+        found &= (F.col(day) > F.lit(low)) & (F.col("month") >= low.year * 100 + low.month)
+    if high is not None:
+        found &= (F.col(day) <= F.lit(high)) & (F.col("month") <= high.year * 100 + high.month)
+    return found
+
+
 def run_until_caught_up(writer, query_name: str | None = None) -> None:
     """Process everything available now, then stop (``availableNow`` trigger)."""
     if query_name:

@@ -12,12 +12,14 @@ spread over many tasks, and the count is combined map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming.common import read_batches, run_until_caught_up, write_batch
+from ledgerlens.streaming.common import days_after, read_batches, run_until_caught_up, write_batch, write_dated
 from ledgerlens.streaming.settlement_feed import StreamPaths
 
 MATCH_SCHEMA = T.StructType([
@@ -32,11 +34,18 @@ _PAYMENT = T.StructType([
     T.StructField("transaction_id", T.LongType()),
     T.StructField("order_ref", T.StringType()),
     T.StructField("tran_date", T.DateType()),
+    T.StructField("month", T.IntegerType()),
 ])
 _EVENT = T.StructType([
     T.StructField("psp_reference", T.StringType()),
     T.StructField("order_ref", T.StringType()),
     T.StructField("day", T.DateType()),
+    T.StructField("month", T.IntegerType()),
+])
+_PROGRESS = T.StructType([
+    T.StructField("last_payment", T.DateType()),
+    T.StructField("last_event", T.DateType()),
+    T.StructField("closed_through", T.DateType()),
 ])
 
 
@@ -75,11 +84,12 @@ def payment_matching_feed(spark: SparkSession, transactions_dir: str, settlement
                           paths: StreamPaths, days: int = 3, files_per_trigger: int = 1) -> DataFrame:
     """Match ledger payments to settled events as both feeds stream in.
 
-    Both feeds are read as one stream (a union of the two file sources),
-    and each micro-batch stores its new payments and events under its batch
-    id.  The feed clock is the earlier of the two feeds' latest dates; a
-    payment whose window ends before the clock is complete and is matched
-    and appended once.  Payments still inside their window at the end are
+    Both feeds are read as one stream (a union of the two file sources) and
+    bring their rows in time order.  The feed clock is the earlier of the two
+    feeds' latest dates; a payment whose window ends before the clock is
+    complete, and is matched and appended once.  A micro-batch reads the
+    payments that it completes and the events around their dates, not what
+    was matched before.  Payments still inside their window at the end are
     evaluated when the result is read, so the returned rows are the final
     result over everything received.
     """
@@ -95,32 +105,51 @@ def payment_matching_feed(spark: SparkSession, transactions_dir: str, settlement
         F.col("psp_reference").alias("psp"), "order_ref", "day")
     out = paths.output
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("kind") == "P").select(
-            "transaction_id", "order_ref", F.col("day").alias("tran_date")),
-            f"{out}/payments", batch_id)
-        write_batch(batch.where(F.col("kind") == "E").select(
-            F.col("psp").alias("psp_reference"), "order_ref", "day"), f"{out}/events", batch_id)
+    def match(batch: DataFrame, batch_id: int) -> None:
+        write_dated(batch.where(F.col("kind") == "P").select("transaction_id", "order_ref", F.col("day").alias("tran_date")),
+                    f"{out}/payments", batch_id, "tran_date")
+        write_dated(batch.where(F.col("kind") == "E").select(F.col("psp").alias("psp_reference"), "order_ref", "day"),
+                    f"{out}/events", batch_id, "day")
+        last = {r["kind"]: r["day"] for r in batch.groupBy("kind").agg(F.max("day").alias("day")).collect()}  # two rows
+        payment, event, before = _progress(spark, out, batch_id)
+        payment, event = _later(payment, last.get("P")), _later(event, last.get("E"))
+        closed = _later(before, min(payment, event) - dt.timedelta(days=days + 1)) if payment and event else before
         payments = read_batches(spark, f"{out}/payments", _PAYMENT)
-        events = read_batches(spark, f"{out}/events", _EVENT)
-        clock = F.least(payments.agg(F.max("tran_date")).scalar(),
-                        events.agg(F.max("day")).scalar())
-        done = read_batches(spark, f"{out}/matched", MATCH_SCHEMA).where(
-            F.col("batch_id") < batch_id).select("transaction_id")
-        ready = (payments.where(F.date_add("tran_date", days) < clock)
-                 .drop("batch_id").join(done, "transaction_id", "left_anti"))
-        write_batch(window_match_counts(ready, events.drop("batch_id"), days),
-                    f"{out}/matched", batch_id)
-
-    run_until_caught_up(pay.unionByName(ev).writeStream.foreachBatch(process)
+        ready = payments.where(days_after("tran_date", before, closed) if closed else F.lit(False))
+        if before:  # delivered after their window was closed
+            late = payments.where((F.col("batch_id") == batch_id) & days_after("tran_date", None, before))
+            ready = ready.unionByName(late)
+        write_batch(_matches(spark, out, ready, days), f"{out}/matched", batch_id)
+        write_batch(spark.createDataFrame([(payment, event, closed)], _PROGRESS), f"{out}/progress", batch_id)
+
+    run_until_caught_up(pay.unionByName(ev).writeStream.foreachBatch(match)
                         .option("checkpointLocation", paths.checkpoint))
     return final_matches(spark, out, days)
 
 
+def _later(*dates: dt.date | None) -> dt.date | None:
+    return max((d for d in dates if d), default=None)
+
+
+def _progress(spark: SparkSession, output: str, before_batch: int | None = None) -> tuple[dt.date | None, ...]:
+    """Latest payment, latest event and last closed day, before a micro-batch or now."""
+    rows = read_batches(spark, f"{output}/progress", _PROGRESS)
+    if before_batch is not None:
+        rows = rows.where(F.col("batch_id") < before_batch)
+    return tuple(rows.agg(*[F.max(c) for c in _PROGRESS.names]).first())
+
+
+def _matches(spark: SparkSession, output: str, payments: DataFrame, days: int) -> DataFrame:
+    """``payments`` with their match counts, from the events around their dates only."""
+    first, last = payments.agg(F.min("tran_date"), F.max("tran_date")).first()
+    around = days_after("day", first - dt.timedelta(days=days + 1), last + dt.timedelta(days=days)) if first else F.lit(False)
+    events = read_batches(spark, f"{output}/events", _EVENT).where(around)
+    return window_match_counts(payments.dropDuplicates(["transaction_id"]), events, days)
+
+
 def final_matches(spark: SparkSession, output: str, days: int = 3) -> DataFrame:
     """Appended matches plus payments still inside their window, evaluated now."""
-    emitted = read_batches(spark, f"{output}/matched", MATCH_SCHEMA).drop("batch_id")
-    payments = read_batches(spark, f"{output}/payments", _PAYMENT).drop("batch_id")
-    events = read_batches(spark, f"{output}/events", _EVENT).drop("batch_id")
-    pending = payments.join(emitted.select("transaction_id"), "transaction_id", "left_anti")
-    return emitted.unionByName(window_match_counts(pending, events, days))
+    closed = _progress(spark, output)[2]
+    still_open = read_batches(spark, f"{output}/payments", _PAYMENT).where(days_after("tran_date", closed, None))
+    return read_batches(spark, f"{output}/matched", MATCH_SCHEMA).drop("batch_id").unionByName(
+        _matches(spark, output, still_open, days))

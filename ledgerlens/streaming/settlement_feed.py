@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from ledgerlens.sources.gateway_csv import (
     OUTCOME_SCHEMA,
@@ -29,7 +33,7 @@ class StreamPaths:
 
 
 def ingest_export_files(spark: SparkSession, landing_dir: str, paths: StreamPaths,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int | None = 1) -> DataFrame:
     """Ingest gateway CSV export files as they land, exactly once.
 
     The file source reads the exports as splittable text and records in
@@ -39,12 +43,20 @@ def ingest_export_files(spark: SparkSession, landing_dir: str, paths: StreamPath
     parser and stores the outcome under its batch id, partitioned by
     validity: typed staging rows and quarantined lines.  Returns the
     staging rows.
+
+    An export may also be a folder ``file_name=<name>`` of part files in name
+    order, as Spark writes a large one.  Its parts belong in one micro-batch:
+    pass ``files_per_trigger=None``, which takes all that has landed at once.
     """
-    files = (spark.readStream.format("text")
-             .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir)
-             .select(F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.col("value").alias("line")))
+    source = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    path = F.col("_metadata.file_path")
+    folder = F.regexp_replace(path, r"/file_name=([^/]+)/part-[^/]*$", "/$1")
+    # Spark escapes the folder's name once more than the path of a plain file.
+    export = F.when(folder == path, path).otherwise(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+    files = source.load(landing_dir).select(
+        export.alias("_path"), F.struct(path, F.col("_metadata.file_block_start")).alias("_block"), F.col("value").alias("line"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         scan = batch.select("_path", "_block", F.monotonically_increasing_id().alias("_rid"),
@@ -125,6 +137,10 @@ ALERT_SCHEMA = T.StructType([
 STORED_ALERT_SCHEMA = T.StructType(
     list(ALERT_SCHEMA.fields) + [T.StructField("closed_through", T.IntegerType())])
 
+#: Changes to the sums of a batch and currency; the currency is null for events that don't count.
+_CHANGES = "batch_number int, currency string, fee_cents long, gross_cents long, events long"
+_COUNTED = "batch_number int, source_file string, currency string, fee_cents long, gross_cents long"
+
 
 def batch_fee_rates(latest: DataFrame) -> DataFrame:
     """Per batch and currency: fee and gross sums of settled rows."""
@@ -156,54 +172,67 @@ def fee_alerts(sums: DataFrame, lookback: int = 4, threshold: float = 0.005) ->
             .where(F.abs(F.col("fee_rate") - F.col("baseline_rate")) > threshold))
 
 
+def _changed_sums(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take the copy of an event that counted so far out of the sums and put its latest one in."""
+    columns = ["batch_number", "source_file", "currency", "fee_cents", "gross_cents"]
+    old = state.get if state.exists else None
+    new = max((row for part in copies for row in part[columns].itertuples(index=False, name=None)), key=lambda row: row[:2])
+    if old is None or new[:2] > tuple(old[:2]):
+        state.update((int(new[0]), new[1], new[2], int(new[3]), int(new[4])))
+        rows = [(new[0], new[2], new[3], new[4], 1)]
+        if old is not None:
+            rows.append((old[0], old[2], -old[3], -old[4], -1))
+        yield pd.DataFrame(rows, columns=["batch_number", "currency", "fee_cents", "gross_cents", "events"])
+
+
 def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths,
                         files_per_trigger: int = 1, settle_batches: int = 1,
                         lookback: int = 4, threshold: float = 0.005) -> DataFrame:
     """Alert when a batch's fee rate for a currency departs from its recent past.
 
-    The feed is deduplicated as in :func:`dedup_settlement_feed`.  A batch
-    is complete once ``settle_batches`` later batches have arrived (events
-    are only re-sent in the next batch's file); each micro-batch appends the
-    alerts of the batches it completes, so each alert is emitted once.  The
-    returned frame is the final result: completed batches' stored alerts
-    plus those of batches still open, evaluated as of now.
+    The stream's state remembers the copy of each event that counts.  A
+    micro-batch turns its events into changes of the sums per batch and
+    currency, so an event sent again is corrected wherever it stood, and
+    nothing received earlier is read again but those few sums.  A batch is
+    complete once ``settle_batches`` later batches have arrived; its alerts
+    are then appended to the folder ``alerts`` once.
+
+    Returns the alerts of all batches as everything received states them,
+    those of batches still open included.
     """
-    schema = SCHEMAS["gateway_settlements"]
-    feed = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+    cents = {f"{c}_cents": F.coalesce((F.col(c) * 100).cast("long"), F.lit(0)) for c in ("fee", "gross")}
+    counts = (F.col("record_type") == "Settled") & F.col("gross").isNotNull()
+    feed = (spark.readStream.schema(SCHEMAS["gateway_settlements"]).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(source_dir).withColumns(cents)
+            .select("psp_reference", "batch_number", "source_file", F.when(counts, F.col("currency")).alias("currency"), *cents))
+    changes = feed.groupBy("psp_reference").applyInPandasWithState(_changed_sums, _CHANGES, _COUNTED, "update", "NoTimeout")
     out = paths.output
-    table_schema = T.StructType(list(schema.fields))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/feed", batch_id)
-        latest = latest_by(read_batches(spark, f"{out}/feed", table_schema).drop("batch_id"),
-                           ["psp_reference"], ["batch_number", "source_file"])
-        sums = batch_fee_rates(latest)
-        seen = latest.agg(F.max("batch_number")).scalar()
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        totals = [F.sum(c).alias(c) for c in ("fee_cents", "gross_cents", "events")]
+        write_batch(batch.groupBy("batch_number", "currency").agg(*totals), f"{out}/sums", batch_id)
+        seen = _stored_sums(spark, out).agg(F.max("batch_number")).first()[0]
         # A replayed batch replaces its own alerts, so it must not read them.
         done = read_batches(spark, f"{out}/alerts", STORED_ALERT_SCHEMA).where(
             F.col("batch_id") < batch_id)
-        closed = done.agg(F.coalesce(F.max("closed_through"), F.lit(-1))).scalar()
-        fresh = (fee_alerts(sums, lookback, threshold)
-                 .where((F.col("batch_number") <= seen - settle_batches)
-                        & (F.col("batch_number") > closed))
-                 .withColumn("closed_through", (seen - settle_batches).cast("int")))
+        closed = done.agg(F.coalesce(F.max("closed_through"), F.lit(-1))).first()[0]
+        complete = (seen or 0) - settle_batches
+        fresh = (fee_alerts(fee_sums(spark, out), lookback, threshold)
+                 .where((F.col("batch_number") <= complete) & (F.col("batch_number") > closed))
+                 .withColumn("closed_through", F.lit(complete)))
         write_batch(fresh, f"{out}/alerts", batch_id)
 
-    run_until_caught_up(feed.writeStream.foreachBatch(process)
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(alert)
                         .option("checkpointLocation", paths.checkpoint))
-    return final_fee_alerts(spark, out, lookback, threshold)
+    return fee_alerts(fee_sums(spark, out), lookback, threshold)
 
 
-def final_fee_alerts(spark: SparkSession, output: str, lookback: int = 4,
-                     threshold: float = 0.005) -> DataFrame:
-    """Stored alerts of completed batches plus alerts of still-open batches."""
-    schema = SCHEMAS["gateway_settlements"]
-    table_schema = T.StructType(list(schema.fields))
-    stored = read_batches(spark, f"{output}/alerts", STORED_ALERT_SCHEMA)
-    closed = stored.agg(F.coalesce(F.max("closed_through"), F.lit(-1))).scalar()
-    latest = latest_by(read_batches(spark, f"{output}/feed", table_schema).drop("batch_id"),
-                       ["psp_reference"], ["batch_number", "source_file"])
-    open_alerts = fee_alerts(batch_fee_rates(latest), lookback, threshold).where(
-        F.col("batch_number") > closed)
-    return stored.select(*ALERT_SCHEMA.fieldNames()).unionByName(open_alerts)
+def _stored_sums(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, f"{output}/sums", T.StructType.fromDDL(_CHANGES))
+
+
+def fee_sums(spark: SparkSession, output: str) -> DataFrame:
+    """Fee and gross sums per batch and currency over everything received, as :func:`batch_fee_rates` gives them."""
+    amounts = [(F.sum(f"{c}_cents").cast("decimal(20,0)") * F.lit(Decimal("0.01"))).alias(f"{c}_sum") for c in ("fee", "gross")]
+    sums = _stored_sums(spark, output).where("currency is not null").groupBy("batch_number", "currency")
+    return sums.agg(F.sum("events").alias("events"), *amounts).where("events > 0").drop("events")

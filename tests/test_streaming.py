@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.gateway import latest_per_reference
 from ledgerlens.sources.gateway_csv import parse_report_lines
 from ledgerlens.sources.tables import SCHEMAS, Tables
-from ledgerlens.streaming.daily_orders import daily_paid_orders
+from ledgerlens.streaming.daily_orders import closed_totals, daily_paid_orders
 from ledgerlens.streaming.incremental import IncrementalReconciler
 from ledgerlens.streaming.payment_matching import payment_matching_feed, window_match_counts
 from ledgerlens.streaming.settlement_feed import (
@@ -144,7 +144,9 @@ def test_daily_orders_lateness(spark, scratch):
     daily_paid_orders(spark, landing, items, p)
     # Orders of June are delivered before the rest of January's.
     land_parquet(spark.createDataFrame([order(6, d(2019, 6, 1), dt.datetime(2019, 6, 1))], schema), landing)
-    daily_paid_orders(spark, landing, items.where("order_id = 1"), p)
+    daily_paid_orders(spark, landing, items, p)
+    appended = closed_totals(spark, p.output)
+    assert sorted(map(tuple, appended.collect())) == [(d(2019, 1, 1), "EUR", 2, 3, D("15.00"))]
     land_parquet(spark.createDataFrame(orders[2:], schema), landing)
     got = daily_paid_orders(spark, landing, items, p)
     assert sorted(map(tuple, got.collect())) == [
@@ -236,3 +238,63 @@ def test_window_counts_hot_order_brute_force(spark):
         want = {psp for psp, r, d in evs if r == ref and abs((d - day).days) <= 3}
         assert got[tid] == (len(want), len(want) > 0)
     assert len(got) == len(pays)
+
+
+def test_a_closed_day_is_appended_again_only_for_orders_delivered_late(spark, scratch):
+    landing, p, d = f"{scratch}/landing", paths(scratch), dt.date
+
+    def deliver(*orders):  # made-up orders: id, day, moment of creation
+        rows = [(oid, f"W{oid}", 1, day, "EUR", 1, created) for oid, day, created in orders]
+        land_parquet(spark.createDataFrame(rows, SCHEMAS["sales_orders"]), landing)
+        return {r.exec_date: r.orders for r in daily_paid_orders(spark, landing, items, p).collect()}
+
+    items = spark.createDataFrame([], SCHEMAS["order_items"])
+    deliver((1, d(2019, 1, 1), dt.datetime(2019, 1, 1)), (2, d(2019, 1, 2), dt.datetime(2019, 1, 2)))
+    deliver((3, d(2019, 3, 1), dt.datetime(2019, 3, 1)))
+    got = deliver((4, d(2019, 1, 1), dt.datetime(2019, 1, 5)), (1, d(2019, 1, 1), dt.datetime(2019, 1, 1)))
+    assert got == {d(2019, 1, 1): 2, d(2019, 1, 2): 1, d(2019, 3, 1): 1}
+    written = spark.read.parquet(f"{p.output}/totals").groupBy("exec_date").count().collect()
+    assert {r.exec_date: r["count"] for r in written} == {d(2019, 1, 1): 2, d(2019, 1, 2): 1}
+
+
+def test_an_event_sent_again_much_later_corrects_its_old_batch(spark, scratch):
+    landing, p = f"{scratch}/landing", paths(scratch)
+    batches = {b: [(f"p{b}", "A", "3.00", "100"), (f"q{b}", "B", "3.00", "100")] for b in range(1, 8)}
+    batches[5][0] = ("p5", "A", "5.00", "100")   # made-up fee that the last batch corrects
+    batches[9] = [("p5", "A", "3.00", "100"), ("p1", "A", "3.00", "100")]
+    for b, events in batches.items():
+        land_parquet(settlement_rows(spark, {b: events}), landing)
+        got = fee_rate_alert_feed(spark, landing, p, files_per_trigger=2) if b in (7, 9) else None
+        if b == 7:
+            assert [r.batch_number for r in got.collect()] == [5]
+    expected = fee_alerts(batch_fee_rates(latest_per_reference(settlement_rows(spark, batches))))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    emitted = [r.batch_number for r in spark.read.parquet(f"{p.output}/alerts").collect()]
+    assert emitted == [5]  # the alert as it was sent, once
+
+
+def test_payments_are_appended_once_from_events_around_them(spark, scratch):
+    p, d = paths(scratch), dt.date
+    for month in range(1, 7):  # made-up: one payment and one event a month, the event up to 5 days later
+        day = d(2019, month, 28)
+        land_parquet(spark.createDataFrame([(month, "A", "Payment", 1, day, dt.datetime(2019, month, 28))],
+                                           SCHEMAS["ledger_transactions"]), f"{scratch}/tx")
+        booked = dt.datetime(2019, month, 28, 23) + dt.timedelta(days=month - 1)
+        land_parquet(spark.createDataFrame([(f"e{month}", "A", "Settled", "EUR", D(1), D(0), D(1), booked, month, "f")],
+                                           SCHEMAS["gateway_settlements"]), f"{scratch}/gw")
+        got = payment_matching_feed(spark, f"{scratch}/tx", f"{scratch}/gw", p)
+        assert {r.transaction_id: r.matched_events for r in got.collect()} == {m: int(m <= 4) for m in range(1, month + 1)}
+    appended = [r.transaction_id for r in spark.read.parquet(f"{p.output}/matched").collect()]
+    assert sorted(appended) == [1, 2, 3, 4, 5]
+
+
+def test_an_export_in_parts_keeps_its_name_and_line_numbers(spark, scratch):
+    header = "psp reference,bad header"
+    lines = [(name, i, f"{header} {i}") for name in ("report 1%+é.csv", "b.csv") for i in range(1, 41)]
+    table = spark.createDataFrame(lines, SCHEMAS["gateway_report_lines"])
+    (table.repartitionByRange(5, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.partitionBy("file_name").text(f"{scratch}/landing"))
+    p = paths(scratch)
+    ingest_export_files(spark, f"{scratch}/landing", p, files_per_trigger=None)
+    got = quarantined_lines(spark, p.output).select("file_name", "line_no", "line").collect()
+    assert sorted(map(tuple, got)) == sorted(row for row in lines if row[1] > 1)
