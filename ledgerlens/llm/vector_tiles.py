@@ -147,8 +147,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 81
 
     dealt = equal.select("one", "copies", "embedding").mapInArrow(
         deal, f"size long, cell long, home boolean, one long, copies long, embedding {kind}")
-    linked = materialize(in_tiles(dealt, ["size", "cell"], "one", tile_rows).groupBy("size", "cell", "low", "high")
-                         .applyInArrow(compare, "a long, b long, links long"))
+    tile = ["size", "cell", "low", "high"]
+    # A tile has few bytes and many comparisons. With a given number of tasks, Spark doesn't merge tiles by their bytes.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = in_tiles(dealt, ["size", "cell"], "one", tile_rows).repartition(tasks, *tile)
+    linked = materialize(tiles.groupBy(*tile).applyInArrow(compare, "a long, b long, links long"))
     counts = linked.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "one")
     groups = components(linked.select("a", "b")).toDF("one", "component")
     named = equal.select("one", "same", "copies", "embedding").join(counts, "one", "left").join(groups, "one", "left")
