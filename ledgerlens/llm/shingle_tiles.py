@@ -4,17 +4,20 @@ Two sets that differ in at most d shingles, each dealt into more than d parts by
 the shingles' hashes, have at least one part in common: d differences can't
 spoil them all.  So
 
-1. each set is dealt into as many parts as its band of sizes needs, and equal
-   parts make their documents candidates for one another;
-2. documents that candidates connect form clusters, usually of a few copies;
-3. a cluster is compared in tiles by bands of size.  A hashed bitmap stands for
+1. each set is dealt into as many parts as its band of sizes needs, and parts
+   that no other set has are forgotten;
+2. a set that has fewer parts left than it must share with a partner has none.
+   Of the others' parts the most common ones are left out, as many as leave one
+   in common with each partner.  Documents with a part in common are candidates.
+   A passage that many texts quote thus connects none that differ otherwise;
+3. documents that candidates connect form clusters, usually of a few copies;
+4. a cluster is compared in tiles by bands of size.  A hashed bitmap stands for
    each set; the bits in which two bitmaps differ bound the overlap from above,
    and only pairs that can still reach the likeness asked for have their
    sorted shingles intersected.
 
 Nothing is sampled or capped: every pair that is alike enough is connected.
-Documents with equal sets are compared once, and a hot part is merged within
-each batch of documents before the batches meet.  Shingles are counted by 64-bit
+Documents with equal sets are compared once.  Shingles are counted by 64-bit
 hashes; tiles intersect the upper 48 bits, which halves what is shuffled.
 """
 
@@ -28,14 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.chunks import NOTE, NOTE_SQL, notes, pack_sorted, unpack_near, unpack_sorted
+from ledgerlens.llm.chunks import pack_near, pack_sorted, unpack_near, unpack_sorted
 from ledgerlens.llm.links import components, in_tiles, local_components
 from ledgerlens.llm.words import mix, run_hashes, word_hashes
 from ledgerlens.session import materialize
 
 #: Bands of set sizes: each begins at half as much again as the one before.
 BANDS = np.unique(np.floor(1.5 ** np.arange(90)))
-_LINKS = -1  # in place of a chunk: the numbers are pairs of documents
+#: Packed keys of parts in ascending order, with the document and a small number for each.
+_PARTS = pa.schema([("shard", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary()), ("marks", pa.binary())])
+_PARTS_SQL = "shard long, keys binary, owners binary, marks binary"
 
 
 def shingle_sets(texts: pa.StringArray | pa.ChunkedArray, length: int) -> list[np.ndarray]:
@@ -71,15 +76,28 @@ def part_keys(own: np.ndarray, band: int, alike: tuple[int, int]) -> np.ndarray:
     Empty parts are alike in sets that aren't.  A set with more filled parts than
     differences has a filled one in common with each partner, so only sets with
     fewer give keys for empty parts; some parts more than needed make those rare.
+    A key is 40 bits of hash, then 8 that hold the band and whether the part is
+    empty.  Keys that are equal by chance only add candidates.
     """
     apart = most_apart(band, alike)
     parts = apart + apart // 4 + 2
     place = (own % np.uint64(parts)).astype(np.int64)
     sums = np.zeros(parts, np.uint64)
     np.add.at(sums, place, mix(own))
-    keys = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
     filled = np.bincount(place, minlength=parts) > 0
-    return keys[filled] if filled.sum() > apart else keys
+    keys = mix(sums + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
+    keys = keys >> np.uint64(16) & ~np.uint64(255) | np.uint64(2 * band) | (~filled).astype(np.uint64)
+    return keys[filled] if filled.sum() > _own_apart(len(own), alike) else keys
+
+
+def _own_apart(size: int, alike: tuple[int, int]) -> int:
+    """Shingles that a set of ``size`` and a partner can differ in."""
+    return size * (alike[1] - alike[0]) // alike[0]
+
+
+def least_shared(size: int, keys: np.ndarray, alike: tuple[int, int]) -> int:
+    """How many of its ``keys`` a set of ``size`` has in common with each partner at least: a difference spoils one filled part."""
+    return max(1, int((keys & np.uint64(1) == 0).sum()) - _own_apart(size, alike))
 
 
 def _sums(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -87,50 +105,94 @@ def _sums(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return [(int(s.view(np.int64).sum()), int(mix(s).view(np.int64).sum())) for s in sets]
 
 
-def _candidates(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shards: int) -> pa.Table:
-    """Links within the batch, and for each part its smallest document, on the way to the part's shard."""
+def _send(shard: np.ndarray, keys: np.ndarray, owners: np.ndarray, marks: np.ndarray) -> pa.Table:
+    """Packed parts, one row for each shard that gets any."""
+    order = np.lexsort((keys, shard))
+    borders = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    rows = [{"shard": int(shard[own[0]]), "keys": pack_sorted(keys[own]), "owners": pack_near(owners[own]), "marks": marks[own].tobytes()}
+            for own in np.split(order, borders[1:]) if len(own)]
+    return pa.Table.from_pylist(rows, _PARTS)
+
+
+def _receive(sent: pa.Table, mark: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, owners and marks of all rows that reached a shard."""
+    return (np.concatenate([unpack_sorted(x.as_py()) for x in sent["keys"]]),
+            np.concatenate([unpack_near(x.as_py()) for x in sent["owners"]]),
+            np.concatenate([np.frombuffer(x.as_py(), mark) for x in sent["marks"]]))
+
+
+def _shard_of(values: np.ndarray, shards: int) -> np.ndarray:
+    return ((values >> np.uint64(8)) % np.uint64(shards)).astype(np.int64)
+
+
+def _parts(batch: pa.RecordBatch, length: int, alike: tuple[int, int], shards: int) -> pa.Table:
+    """The parts of each different set, on the way to their shards; marked with how many a partner has at least."""
     sets = shingle_sets(batch["text"], length)
-    keys, owners, links, seen = [], [], [], {}
-    for doc_id, own, same in zip(batch["doc_id"].to_pylist(), sets, _sums(sets)):
-        if doc_id is None or not len(own):
-            continue
-        if (first := seen.setdefault(same, doc_id)) != doc_id:
-            links.append((doc_id, first))
+    keys, owners, least, seen = [], [], [], set()
+    known = [x for x in zip(batch["doc_id"].to_pylist(), _sums(sets), sets) if x[0] is not None and len(x[2])]
+    for doc_id, same, own in sorted(known, key=lambda x: x[0]):  # the smallest id stands for equal sets
+        if same in seen:
             continue
+        seen.add(same)
         for band in bands_of(len(own), alike):
             keys.append(part_keys(own, band, alike))
             owners.append(np.full(len(keys[-1]), doc_id))
+            least.append(np.full(len(keys[-1]), min(255, least_shared(len(own), keys[-1], alike)), np.uint8))
     if not keys:
-        return NOTE.empty_table()
-    pairs, hashes, least = _star(np.concatenate(keys), np.concatenate(owners))
-    pairs = np.concatenate([pairs, np.array(links, np.int64).reshape(-1, 2)])
-    return pa.concat_tables([pa.Table.from_pylist([_pairs(pairs, int(hashes[0] % np.uint64(shards)))], NOTE),
-                             notes(0, (hashes % np.uint64(shards)).astype(np.int64), hashes, least)])
+        return _PARTS.empty_table()
+    keys = np.concatenate(keys)
+    return _send(_shard_of(keys, shards), keys, np.concatenate(owners), np.concatenate(least))
+
+
+def _shared(sent: pa.Table, shards: int) -> pa.Table:
+    """The parts that several sets have, on the way back to their owners; marked with how many have them, too."""
+    keys, owners, least = _receive(sent, np.uint8)
+    order = np.argsort(keys, kind="stable")
+    keys, owners, least = keys[order], owners[order], least[order]
+    borders = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
+    times = np.diff([*borders, len(keys)])
+    times = np.repeat(times, times)
+    several = times > 1
+    marks = least.astype(np.uint16) << 8 | np.minimum(times, 255).astype(np.uint16)
+    return _send(_shard_of(mix(owners[several].view(np.uint64)), shards), keys[several], owners[several], marks[several])
+
+
+def _rarest(sent: pa.Table, shards: int) -> pa.Table:
+    """The rarest parts of each set, as many as must include one of each partner's."""
+    keys, owners, marks = _receive(sent, np.uint16)
+    band = keys & np.uint64(254)
+    order = np.lexsort((keys, marks & 255, band, owners))
+    keys, owners, band, least = keys[order], owners[order], band[order], marks[order] >> 8
+    borders = np.flatnonzero((np.diff(owners, prepend=owners[:1] ^ 1) != 0) | (np.diff(band, prepend=band[:1]) != 0))
+    count = np.diff([*borders, len(keys)])
+    wanted = count - np.minimum.reduceat(least, borders) + 1
+    kept = np.arange(len(keys)) - np.repeat(borders, count) < np.repeat(wanted, count)
+    return _send(_shard_of(keys[kept], shards), keys[kept], owners[kept], np.zeros(kept.sum(), np.uint8))
 
 
-def _star(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct links from each owner of a key to its smallest owner; the keys; their smallest owners."""
+def _meet(sent: pa.Table) -> pa.Table:
+    """Distinct links from each owner of a part to its smallest owner."""
+    keys, owners, _ = _receive(sent, np.uint8)
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     borders = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ np.uint64(1)))
     least = np.repeat(owners[borders], np.diff([*borders, len(keys)]))
-    pairs = np.stack([owners, least], 1)[owners != least]
-    return np.unique(pairs, axis=0), keys[borders], owners[borders]
+    pairs = np.unique(np.stack([owners, least], 1)[owners != least], axis=0)
+    return pa.table(dict(zip("ab", pairs.T.copy())))
 
 
-def _pairs(pairs: np.ndarray, shard: int) -> dict:
-    return {"chunk": _LINKS, "shard": shard, "hashes": b"", "numbers": pairs.astype(np.int64).tobytes()}
+def candidates(texts: DataFrame, length: int, alike: tuple[int, int]) -> DataFrame:
+    """Links ``a``-``b`` that connect all documents (``doc_id`` and ``text``) that are alike, and few others."""
+    shards = max(32, texts.count() // 8192)
 
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 2048):
+                yield from _parts(batch.slice(at, 2048), length, alike, shards).to_batches()
 
-def _meet(sent: pa.Table) -> pa.Table:
-    """All links of a shard: those within the batches, and between batches that have a part in common."""
-    rows = sent.to_pylist()
-    within = [np.frombuffer(r["numbers"], np.int64).reshape(-1, 2) for r in rows if r["chunk"] == _LINKS]
-    parts = [r for r in rows if r["chunk"] != _LINKS]
-    if parts:
-        within.append(_star(np.concatenate([unpack_sorted(r["hashes"]) for r in parts]),
-                            np.concatenate([unpack_near(r["numbers"]) for r in parts]))[0])
-    return pa.table(dict(zip("ab", np.concatenate(within).T.copy())))
+    shared = texts.mapInArrow(parts, _PARTS_SQL).groupBy("shard").applyInArrow(lambda sent: _shared(sent, shards), _PARTS_SQL)
+    rarest = shared.groupBy("shard").applyInArrow(lambda sent: _rarest(sent, shards), _PARTS_SQL)
+    return rarest.groupBy("shard").applyInArrow(lambda sent: _meet(sent), "a long, b long")
 
 
 def linked_in_tile(sets: list[np.ndarray], alike: tuple[int, int]) -> np.ndarray:
@@ -168,12 +230,6 @@ def shingle_groups(docs: DataFrame, length: int = 5, alike: tuple[int, int] = (8
     Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shards = max(32, docs.count() // 8192)
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 2048):
-                yield from _candidates(batch.slice(at, 2048), length, alike, shards).to_batches()
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +242,7 @@ def shingle_groups(docs: DataFrame, length: int = 5, alike: tuple[int, int] = (8
     first = materialize(known.groupBy("n_shingles", "x", "y").agg(F.min("doc_id").alias("same")))
     sets = materialize(known.join(first, ["n_shingles", "x", "y"])
                        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).otherwise(F.col("doc_id")).alias("same")))
-    clusters = components(texts.mapInArrow(candidates, NOTE_SQL).groupBy("shard").applyInArrow(_meet, "a long, b long"))
+    clusters = components(candidates(texts, length, alike))
     members = clusters.join(sets.where("doc_id = same").select("doc_id", "n_shingles").distinct(), F.col("id") == F.col("doc_id"))
     several = members.groupBy("component").count().where("count > 1").select("component")
     members = members.join(several, "component").select("doc_id", "component")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.links import components
-from ledgerlens.llm.shingle_tiles import BANDS, bands_of, most_apart, part_keys, shingle_groups
+from ledgerlens.llm.shingle_tiles import BANDS, bands_of, candidates, least_shared, most_apart, part_keys, shingle_groups
 from ledgerlens.llm.vector_tiles import link_vectors
 
 
@@ -86,6 +86,27 @@ def test_sets_at_the_limit_have_a_key_in_common():
             assert any(np.isin(part_keys(one, b, alike), part_keys(other, b, alike)).any() for b in bands)
 
 
+def test_sets_at_the_limit_share_as_many_filled_parts_as_claimed():
+    rng = np.random.default_rng(8)
+    for alike in ((90, 100), (8, 10)):
+        for size in [*range(1, 60), 130, 500] * 4:
+            one = rng.integers(0, 2**64, size, np.uint64)
+            other = one[size * (alike[1] - alike[0]) // alike[1]:]
+            for band in set(bands_of(len(one), alike)) & set(bands_of(len(other), alike)):
+                keys = [part_keys(x, band, alike) for x in (one, other)]
+                assert len(np.intersect1d(*keys)) >= max(least_shared(len(x), k, alike) for x, k in zip((one, other), keys))
+
+
+def test_texts_that_quote_one_passage_are_no_candidates(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    passage = rng.choices(words, k=80)
+    made = [rng.choices(words, k=120) + passage + rng.choices(words, k=120) for _ in range(300)]
+    made.append(made[0][:-4])
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(made)], "doc_id long, text string")
+    assert [set(x) for x in candidates(docs.repartition(4), 5, (8, 10)).distinct().collect()] == [{0, 300}]
+
+
 def test_equal_missing_and_repeated_ids(spark):
     rows = [(2, "a b c d e f"), (2, "a b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (4, None)]
     got = sorted(map(tuple, shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
