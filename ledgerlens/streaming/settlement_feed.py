@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from ledgerlens.sources.gateway_csv import (
     OUTCOME_SCHEMA,
@@ -139,7 +136,6 @@ STORED_ALERT_SCHEMA = T.StructType(
 
 #: Changes to the sums of a batch and currency; the currency is null for events that don't count.
 _CHANGES = "batch_number int, currency string, fee_cents long, gross_cents long, events long"
-_COUNTED = "batch_number int, source_file string, currency string, fee_cents long, gross_cents long"
 
 
 def batch_fee_rates(latest: DataFrame) -> DataFrame:
@@ -172,17 +168,26 @@ def fee_alerts(sums: DataFrame, lookback: int = 4, threshold: float = 0.005) ->
             .where(F.abs(F.col("fee_rate") - F.col("baseline_rate")) > threshold))
 
 
-def _changed_sums(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take the copy of an event that counted so far out of the sums and put its latest one in."""
-    columns = ["batch_number", "source_file", "currency", "fee_cents", "gross_cents"]
-    old = state.get if state.exists else None
-    new = max((row for part in copies for row in part[columns].itertuples(index=False, name=None)), key=lambda row: row[:2])
-    if old is None or new[:2] > tuple(old[:2]):
-        state.update((int(new[0]), new[1], new[2], int(new[3]), int(new[4])))
-        rows = [(new[0], new[2], new[3], new[4], 1)]
-        if old is not None:
-            rows.append((old[0], old[2], -old[3], -old[4], -1))
-        yield pd.DataFrame(rows, columns=["batch_number", "currency", "fee_cents", "gross_cents", "events"])
+def _changed_sums(feed: DataFrame) -> DataFrame:
+    """Take the copy of each event that counted so far out of the sums and put its latest one in.
+
+    The state holds an event's few copies, each with the time of the micro-batch that
+    brought it.  That time is one value throughout a micro-batch, also when it is
+    replayed, so it tells the copies that have just come from those known before.
+    """
+    now = F.current_timestamp()
+    fields = ["batch_number", "source_file", "currency", "fee_cents", "gross_cents"]
+    copies = feed.withColumn("arrived", now).groupBy("psp_reference").agg(F.collect_set(F.struct(*fields, "arrived")).alias("copies"))
+    events = copies.select(F.array_max("copies").alias("new"), F.array_max(F.filter("copies", lambda x: x["arrived"] != now)).alias("old"))
+
+    def change(copy: str, sign: int) -> Column:
+        row = F.col(copy)
+        return F.struct(row["batch_number"].alias("batch_number"), row["currency"].alias("currency"), (row["fee_cents"] * sign).alias("fee_cents"),
+                        (row["gross_cents"] * sign).alias("gross_cents"), F.lit(sign).cast("long").alias("events"))
+
+    later = F.struct("new.batch_number", "new.source_file") > F.struct("old.batch_number", "old.source_file")
+    return events.select(F.inline(F.when(F.col("old").isNull(), F.array(change("new", 1)))
+                                  .when(later, F.array(change("new", 1), change("old", -1)))))
 
 
 def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths,
@@ -190,7 +195,7 @@ def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths
                         lookback: int = 4, threshold: float = 0.005) -> DataFrame:
     """Alert when a batch's fee rate for a currency departs from its recent past.
 
-    The stream's state remembers the copy of each event that counts.  A
+    The stream's state remembers the copies of each event.  A
     micro-batch turns its events into changes of the sums per batch and
     currency, so an event sent again is corrected wherever it stood, and
     nothing received earlier is read again but those few sums.  A batch is
@@ -205,7 +210,6 @@ def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths
     feed = (spark.readStream.schema(SCHEMAS["gateway_settlements"]).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir).withColumns(cents)
             .select("psp_reference", "batch_number", "source_file", F.when(counts, F.col("currency")).alias("currency"), *cents))
-    changes = feed.groupBy("psp_reference").applyInPandasWithState(_changed_sums, _CHANGES, _COUNTED, "update", "NoTimeout")
     out = paths.output
 
     def alert(batch: DataFrame, batch_id: int) -> None:
@@ -222,7 +226,7 @@ def fee_rate_alert_feed(spark: SparkSession, source_dir: str, paths: StreamPaths
                  .withColumn("closed_through", F.lit(complete)))
         write_batch(fresh, f"{out}/alerts", batch_id)
 
-    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(alert)
+    run_until_caught_up(_changed_sums(feed).writeStream.outputMode("update").foreachBatch(alert)
                         .option("checkpointLocation", paths.checkpoint))
     return fee_alerts(fee_sums(spark, out), lookback, threshold)
 

@@ -20,6 +20,7 @@ from ledgerlens.streaming.incremental import IncrementalReconciler
 from ledgerlens.streaming.payment_matching import payment_matching_feed, window_match_counts
 from ledgerlens.streaming.settlement_feed import (
     StreamPaths,
+    _changed_sums,
     batch_fee_rates,
     dedup_settlement_feed,
     fee_alerts,
@@ -109,6 +110,14 @@ def test_fee_alert_feed(spark, scratch):
         [(6, 0.06, 0.03)]
 
 
+def test_fee_changes_are_found_without_a_call_for_each_event(spark, scratch, capsys):
+    land_parquet(settlement_rows(spark, {1: [("p1", "A", "3.00", "100")]}), scratch)
+    feed = spark.readStream.schema(SCHEMAS["gateway_settlements"]).parquet(scratch)
+    _changed_sums(feed.selectExpr("psp_reference", "batch_number", "source_file", "currency", "1L AS fee_cents", "1L AS gross_cents")).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_fee_alerts_after_a_stop_before_the_last_commit(spark, scratch):
     landing, p = f"{scratch}/landing", paths(scratch)
     for b in range(1, 8):  # made-up batches: the rate doubles in the sixth
