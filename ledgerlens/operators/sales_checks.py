@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import normalize_code
 from ledgerlens.operators.fx import valid_rates
 from ledgerlens.operators.ledger import rule_rows
+from ledgerlens.session import dealt_by
 
 # Licence types the shop sells.
 LICENSE_TYPES = ("New", "Renewal", "Upgrade")
@@ -27,7 +28,7 @@ def quality_report(sales_orders: DataFrame, order_items: DataFrame, customers: D
     """
     order_ids = sales_orders.select("order_id", F.lit(True).alias("_o"))
     product_ids = products.select("product_id", F.lit(True).alias("_p"))
-    items = (order_items.join(order_ids, "order_id", "left")
+    items = (dealt_by(order_items, "order_id").join(order_ids, "order_id", "left")
              .join(product_ids, "product_id", "left"))
     q = F.col("quantity")
     amt = F.col("amount_total")
