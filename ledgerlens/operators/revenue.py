@@ -28,6 +28,7 @@ from ledgerlens.functions.expressions import (
     to_decimal38,
 )
 from ledgerlens.operators.fx import valid_rates
+from ledgerlens.session import dealt_by
 
 PAID_LINE_COLUMNS = ("item_id", "order_id", "exec_date", "region", "country", "product_id",
                      "product", "license_type", "currency", "rate", "price_item", "quantity",
@@ -359,7 +360,7 @@ def distinct_items(order_items: DataFrame) -> DataFrame:
     Items are partitioned by order, which serves both this and a later join or
     total per order, so the largest table moves once.
     """
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return dealt_by(order_items, "order_id").dropDuplicates(["order_id", "item_id"])
 
 
 def _converted_items(sales_orders: DataFrame, order_items: DataFrame, customers: DataFrame,
