@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.operators.gateway import latest_per_reference
-from ledgerlens.session import materialize
+from ledgerlens.session import TASK_ROWS, dealt_by, materialize
 from ledgerlens.sources.gateway_csv import OUTCOME_SCHEMA, parse_report_lines
 from ledgerlens.sources.sinks import PeriodStore
 
@@ -49,10 +49,11 @@ class SettlementTable:
         table = cls(settlements.sparkSession, path)
         if table._store.versions():
             raise ValueError(f"{path} already holds a settlement table")
-        buckets = buckets or settlements.count() // BUCKET_ROWS + 1
-        first = latest_per_reference(settlements.where("psp_reference is not null"))
+        count = settlements.count()
+        buckets = buckets or count // BUCKET_ROWS + 1
+        first = latest_per_reference(dealt_by(settlements.where("psp_reference is not null"), "psp_reference"))
         rows = first.withColumns({"delivery_no": F.lit(None).cast("long"), "line_no": F.lit(None).cast("int"), "current": F.lit(True)})
-        table._write(_in_buckets(rows, buckets), list(range(buckets)))
+        table._write(_in_buckets(rows, buckets), list(range(buckets)), count)
         return table
 
     def read(self) -> DataFrame:
@@ -93,9 +94,10 @@ class SettlementTable:
         if not touched:
             return
         kept = self._store.read(periods=touched)
+        count = kept.count() + new.count()
         kept = kept.join(newest.select("source_file", F.lit(0).cast("long").alias("from_file")), "source_file", "left")
         kept = kept.where("delivery_no is null or from_file is null").drop("from_file")
-        self._write(kept.unionByName(new.select(*(c for c in new.columns if c in kept.columns)), allowMissingColumns=True), touched)
+        self._write(kept.unionByName(new.select(*(c for c in new.columns if c in kept.columns)), allowMissingColumns=True), touched, count)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         """The outcome of each line, stored below ``deliveries`` for the quarantine."""
@@ -108,10 +110,19 @@ class SettlementTable:
         found.write.partitionBy("valid").parquet(path)
         return self.spark.read.schema(_PARSED).parquet(path)
 
-    def _write(self, rows: DataFrame, buckets: list[int]) -> None:
-        best = Window.partitionBy("bucket", "psp_reference").orderBy(
+    def _write(self, rows: DataFrame, buckets: list[int], count: int) -> None:
+        """Replace ``buckets`` by ``rows``, of which there are at most ``count``.
+
+        A bucket is marked and written in parts of about ``TASK_ROWS`` rows, each by a
+        task of its own, so memory doesn't grow with the table.  All lines of an event
+        are in one part.
+        """
+        parts = count // (len(buckets) * TASK_ROWS) + 1
+        place = F.array_position(F.lit(buckets), F.col("bucket")) - 1
+        rows = rows.withColumn("task", (place * parts + F.pmod(F.hash("psp_reference"), F.lit(parts))).cast("int"))
+        best = Window.partitionBy("bucket", "task", "psp_reference").orderBy(
             F.col("delivery_no").desc_nulls_last(), F.col("source_file").desc(), F.col("line_no").desc())
-        marked = (rows.repartition(len(buckets), "bucket")
+        marked = (rows.repartitionById(len(buckets) * parts, "task")
                   .withColumn("current", (F.row_number().over(best) == 1) & F.col("psp_reference").isNotNull()))
         self._store.write(marked.select(*(c.split()[0] for c in _SCHEMA.split(", ")), "bucket"), *buckets)
 

@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.sources import settlement_table
 from ledgerlens.sources.settlement_table import SettlementTable
 from ledgerlens.sources.tables import SCHEMAS, Tables
 
@@ -54,6 +56,19 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     assert len(after) == 50 and 1 <= sum(after[b] != before[b] for b in after) <= 2  # the line's and the file's
 
 
+def test_tasks_write_few_rows_of_one_bucket(spark, scratch, monkeypatch):
+    monkeypatch.setattr(settlement_table, "TASK_ROWS", 500, raising=False)
+    stored = spark.range(9000).selectExpr("concat('p', id) as psp_reference", "1 as batch_number", "'first' as source_file")
+    empty = spark.createDataFrame([], SCHEMAS["gateway_settlements"])
+    table = SettlementTable.create(empty.unionByName(stored, allowMissingColumns=True), f"{scratch}/t", buckets=3)
+    for most in (9000, 9001):
+        task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+        tasks = table._store.read().groupBy(task).agg(F.count("*").alias("rows"), F.count_distinct("bucket").alias("buckets")).collect()
+        assert max(r["rows"] for r in tasks) < 700 and {r["buckets"] for r in tasks} == {1}
+        assert table.read().count() == most
+        table.merge(lines(spark, (1, "a.csv", [("new", 1), *((f"p{i}", 1) for i in range(50))])))
+
+
 def test_portions_of_deliveries_give_one_table(spark, data_root, scratch):
     tables = Tables(spark, f"{data_root}/sf0.01")
     deliveries = tables.gateway_deliveries
