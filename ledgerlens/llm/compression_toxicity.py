@@ -12,10 +12,10 @@ from 0 to 1.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, chain, takewhile
+from itertools import accumulate, takewhile
 from math import log
 
 import numpy as np
@@ -26,47 +26,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerlens.llm.words import run_hashes, word_hashes
+from ledgerlens.session import materialize
 
 WINDOW, OVERLAP, LEVEL = 48, 12, 5
 #: Bytes of typical beginnings in the toxic dictionary, and of frequent words in both.
 TOXIC_BYTES, ORDINARY_BYTES = 4000, 6000
 #: Goes before each window: without something that always compresses, short windows are often stored as they are.
 _LEAD = b" " * 24
+#: What tells the texts of a training sample apart; ``place`` orders those with one id.
+_NAME = ("toxic", "doc_id", "place")
 
 
 def _words(text: str) -> set[bytes]:
     return {w.strip(b".,;:!?") for w in text.lower().encode().split()}
 
 
-def _without_copies(texts: list[str], sketch: int = 8) -> list[str]:
-    """Texts but for those that share most of their 5-word runs with one before: copies would make any word look typical.
+def _beginnings(text: str) -> set[bytes]:
+    """Beginnings of 4 to 12 bytes of the words in a text."""
+    return {w[:k] for w in _words(text) for k in range(4, min(12, len(w)) + 1)}
 
-    Likeness is judged by the runs with the ``sketch`` smallest hashes, each of
-    which stands for the first text that has it.
+
+def _sketches(texts: pa.StringArray, size: int = 8) -> list[list[int]]:
+    """The smallest hashes of each text's 5-word runs."""
+    hashes, first = word_hashes(texts)
+    return [np.unique(run_hashes(hashes[a:b], min(5, max(1, b - a))))[:size].view(np.int64).tolist() for a, b in zip(first, first[1:])]
+
+
+def _without_copies(sketches: list[tuple[tuple, list[int]]]) -> list[tuple]:
+    """Names of texts but for those that share most of their 5-word runs with one before: copies would make any word look typical.
+
+    Likeness is judged by the runs in the texts' sketches, each of which stands for
+    the first text that has it.
     """
-    hashes, first = word_hashes(pa.array(texts, pa.string()))
-    holder: dict[int, int] = {}
+    holder: dict[int, tuple] = {}
     kept = []
-    for i, (start, end) in enumerate(zip(first, first[1:])):
-        runs = np.unique(run_hashes(hashes[start:end], min(5, max(1, end - start))))[:sketch].tolist()
+    for name, runs in sketches:
         shared = Counter(holder[run] for run in runs if run in holder)
         if not shared or 2 * max(shared.values()) <= len(runs):
-            kept.append(texts[i])
+            kept.append(name)
         for run in runs:
-            holder.setdefault(run, i)
+            holder.setdefault(run, name)
     return kept
 
 
-def _shared_beginnings(texts: list[str]) -> dict[bytes, int]:
-    """Beginnings of 4 to 12 bytes that words of three texts or more have, with the number of texts."""
-    words, found = [_words(text) for text in texts], {}
-    for k in range(4, 13):  # a longer beginning is no more frequent than a shorter one
-        count = Counter(chain.from_iterable({w[:k] for w in own if len(w) >= k and (k == 4 or w[:k - 1] in found)} for own in words))
-        found |= {b: n for b, n in count.items() if n > 2}
-    return found
-
-
-def _typical(own: dict[bytes, int], n_own: int, other: Counter, n_other: int) -> list[bytes]:
+def _typical(own: dict[bytes, int], n_own: int, other: dict[bytes, int], n_other: int) -> list[bytes]:
     """Beginnings that toxic texts have more often than chance explains, the most telling first.
 
     A beginning counts when its log-likelihood ratio, against equal frequency in both
@@ -86,20 +89,10 @@ def _typical(own: dict[bytes, int], n_own: int, other: Counter, n_other: int) ->
     return found
 
 
-def _dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary: as much as fits, with what tells most or is most frequent at the end."""
-    own, other, counts = _shared_beginnings(toxic), Counter(), Counter()
-    for text in ordinary:
-        words = _words(text)
-        counts.update(words)
-        other.update({w[:k] for w in words if w[:4] in own for k in range(4, min(12, len(w)) + 1) if w[:k] in own})
-
-    def joined(best_first: list[bytes], most_bytes: int) -> bytes:
-        fitting = takewhile(lambda x: x[1] <= most_bytes, zip(best_first, accumulate(len(w) + 1 for w in best_first)))
-        return b" ".join([w for w, _ in fitting][::-1])
-
-    usual = joined(sorted(counts, key=lambda w: (-counts[w], w)), ORDINARY_BYTES)
-    return joined(_typical(own, len(toxic), other, len(ordinary)), TOXIC_BYTES) + b" " + usual, usual
+def _joined(best_first: list[bytes], most_bytes: int) -> bytes:
+    """As much as fits, with the best at the end."""
+    fitting = takewhile(lambda x: x[1] <= most_bytes, zip(best_first, accumulate(len(w) + 1 for w in best_first)))
+    return b" ".join([w for w, _ in fitting][::-1])
 
 
 @dataclass
@@ -139,40 +132,74 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """Build the dictionaries from labelled texts and calibrate the curve on them; without toxic ones every score is low."""
-    toxic, ordinary = _without_copies(toxic), _without_copies(ordinary)
-    model = ToxicityModel(*_dictionaries(toxic, ordinary),
-                          np.zeros(7), np.ones(7), np.array([-3.0] + [0.0] * 7))
-    if not toxic or not ordinary:
-        return model
-    seen = np.array([model.evidence(t) for t in chain(toxic, ordinary)])
-    label = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
+def _calibrate(model: ToxicityModel, seen: np.ndarray, label: np.ndarray) -> None:
+    """Fit the curve to the evidence ``seen`` in texts with these labels."""
     model.center, model.scale = seen.mean(0), seen.std(0) + 1e-9
     x, ridge = np.column_stack([np.ones(len(seen)), (seen - model.center) / model.scale]), np.eye(8)
     model.weights = np.zeros(8)
     for _ in range(30):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
         model.weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - label) + ridge @ model.weights)
-    return model
+
+
+def _each(sample: DataFrame, find: Callable[[pa.StringArray], list[list]], kind: str) -> dict[int, list[tuple[tuple, list]]]:
+    """For toxic (1) and ordinary (0) texts, in order of their ids: the name of each and what ``find`` returns for it."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 256) for at in range(0, len(batch), 256)):
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in _NAME), pa.array(find(part["text"]), result)], [*_NAME, "found"])
+
+    result = pa.list_({"long": pa.int64(), "double": pa.float64()}[kind])
+    rows = sorted((tuple(r[:3]), r["found"]) for r in sample.mapInArrow(found, f"toxic int, doc_id long, place int, found array<{kind}>").collect())
+    return {k: [r for r in rows if r[0][0] == k] for k in (0, 1)}
+
+
+def _holders(sample: DataFrame, kept: set[tuple], parts: Callable[[str], set[bytes]]) -> DataFrame:
+    """Each ``part`` of the texts named in ``kept``, with how many ``toxic`` and ``ordinary`` ones have it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = zip(*(batch[c].to_pylist() for c in _NAME))
+            found = Counter((name[0], part) for name, text in zip(names, batch["text"]) if name in kept for part in parts(text.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([part for _, part in found], pa.binary()),
+                                              pa.array(found.values(), pa.int64())], ["toxic", "part", "n"])
+
+    return (sample.mapInArrow(count, "toxic int, part binary, n long").groupBy("part")
+            .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary")))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 1500, max_bytes: int = 32 << 20) -> ToxicityModel:
-    """Fit a model on ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark.
+    """Fit a model on ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark; without toxic ones every score is low.
 
     The sample is bounded: at most ``max_docs`` toxic and four times as many ordinary
     documents, chosen by a hash of their ids, as long as the texts of a kind add up to
     ``max_bytes``, a sixteenth of it for each sixteenth of the ids.  Texts are read whole; rows without an id, a label or a text teach
     nothing.
+
+    The texts stay on the executors.  Only a few numbers for each, the frequent words
+    and the beginnings that toxic texts share come back.
     """
     named = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
     chosen = [named.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, max_docs), (0, 4 * max_docs))]
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
              .join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id"))  # 5 * max_docs ids
     part = F.pmod(F.xxhash64("doc_id"), F.lit(16))
-    size = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic", part).orderBy(F.xxhash64("doc_id"), "doc_id", "text"))
-    rows = sorted((r["doc_id"], r["toxic"], r["text"]) for r in texts.withColumn("size", size).where(F.col("size") <= max_bytes // 16).collect())
-    return fit([t for _, k, t in rows if k], [t for _, k, t in rows if not k])
+    before = Window.partitionBy("toxic", part).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    sample = materialize(texts.withColumns({"size": F.sum(F.octet_length("text")).over(before), "place": F.row_number().over(before)})
+                         .where(F.col("size") <= max_bytes // 16).select(*_NAME, "text"))
+
+    sketches = _each(sample, _sketches, "long")
+    toxic, ordinary = _without_copies(sketches[1]), _without_copies(sketches[0])
+    kept = {*toxic, *ordinary}
+    shared = _holders(sample, kept, _beginnings).where("toxic > 2").collect()
+    typical = _typical({bytes(r["part"]): r["toxic"] for r in shared}, len(toxic), {bytes(r["part"]): r["ordinary"] for r in shared}, len(ordinary))
+    frequent = _holders(sample, kept, _words).where("ordinary > 0").orderBy(F.desc("ordinary"), "part").limit(ORDINARY_BYTES)
+    usual = _joined([bytes(r["part"]) for r in frequent.collect()], ORDINARY_BYTES)
+    model = ToxicityModel(_joined(typical, TOXIC_BYTES) + b" " + usual, usual, np.zeros(7), np.ones(7), np.array([-3.0] + [0.0] * 7))
+    if toxic and ordinary:
+        evidence = _each(sample, lambda own: [model.evidence(t.as_py()).tolist() for t in own], "double")
+        seen = [[x for name, x in evidence[k] if name in kept] for k in (1, 0)]
+        _calibrate(model, np.array(seen[0] + seen[1]), np.repeat([1.0, 0.0], [len(toxic), len(ordinary)]))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -40,3 +40,14 @@ def test_odd_rows_and_missing_labels(spark):
     model = train_toxicity(docs, labels)
     assert score_toxicity(docs, model).where(F.col("toxicity").between(0, .5)).count() == 4
     assert score_toxicity(docs.limit(0), train_toxicity(docs.limit(0), labels.limit(0))).count() == 0
+
+
+def test_training_leaves_the_texts_on_the_executors(spark, monkeypatch):
+    rows = [(i, f"{text} " * 20, toxic) for i, text, toxic in made(400)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic long")
+    collect, fetched = type(docs).collect, []
+    monkeypatch.setattr(type(docs), "collect", lambda self: fetched.extend(found := collect(self)) or found)
+    model = train_toxicity(docs, labels)
+    assert all(word[:5].encode() in model.toxic for word in INSULTS)
+    assert fetched and 10 * sum(len(v) for r in fetched for v in r if isinstance(v, (str, bytes, bytearray))) < sum(len(r[1]) for r in rows)
